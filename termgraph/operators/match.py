@@ -39,6 +39,21 @@ DEFAULT_BLOCK = 3
 DEFAULT_MAX_BROADCAST_TERMS = 200_000
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over at least the cluster's default parallelism.
+
+    The matching work per row is heavy, so an input with fewer partitions than cores (a small
+    file with one row group, say) would leave cores idle. Inputs that already have enough
+    partitions, as any large scan does, are left alone and are not shuffled.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def _terms(drugs: DataFrame) -> DataFrame:
     """Dictionary rows that can match: non-null, non-empty terms, with their lower case."""
     return drugs.where(F.col("drug").isNotNull() & (F.col("drug") != "")).select(
@@ -84,7 +99,7 @@ def mention_join(
     n_terms = terms.count()
     small = n_terms <= max_broadcast_terms
     pub_columns = list(pubs.columns)
-    titled = _titled(pubs)
+    titled = spread(_titled(pubs))
     if strategy == "broadcast" and small:
         joined = titled.join(F.broadcast(terms), F.col("_title").contains(F.col("_term")), "inner")
         return _finish(joined, pub_columns)
@@ -127,6 +142,7 @@ def theta_join(
     broadcast ever exceeds the bound.
     """
     n = small.count()
+    large = spread(large)
     if n <= max_small_rows:
         return large.join(F.broadcast(small), condition, "inner")
     slices = -(-n // max_small_rows)
@@ -190,7 +206,7 @@ def theta_join_udf(
                 if keep.any():
                     yield pairs.loc[keep, large_cols + small_cols]
 
-    return large.mapInPandas(run, out_schema)
+    return spread(large).mapInPandas(run, out_schema)
 
 
 def dated_mention_predicate(since: str = "2020-01-01") -> Callable[[pd.DataFrame], pd.Series]:

@@ -34,7 +34,7 @@ def _positioned(order: Sequence[str], fields: Sequence[str]) -> Column:
 
 def ordered_records(collected: Column, fields: Sequence[str] = RECORD_COLUMNS) -> Column:
     """Sort collected positioned records by position and keep only the record fields."""
-    return F.transform(F.array_sort(collected), lambda r: F.struct(*[r[f].alias(f) for f in fields]))
+    return F.transform(F.sort_array(collected), lambda r: F.struct(*[r[f].alias(f) for f in fields]))
 
 
 def collect_ordered(
@@ -88,17 +88,17 @@ def outer_combine(trial_lists: DataFrame, pubmed_lists: DataFrame, records: str
 def nest_graph(edge_rows: DataFrame) -> DataFrame:
     """Fold edges into one row per drug: a journal -> {trial, pubmed} map in journal order."""
     entry = F.struct(F.col("journal").alias("key"), F.struct("trial", "pubmed").alias("value"))
-    return edge_rows.groupBy("drug").agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("journals"))
+    return edge_rows.groupBy("drug").agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("journals"))
 
 
 def link_graph_from_mentions(mentions: DataFrame, order: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """The nested link graph from the mentions table.
 
-    The mentions are hash-partitioned by drug once; both the per-edge and the per-drug
-    aggregations then run on that partitioning without a second exchange.
+    Records are collected and sorted per (drug, journal), so a drug matched by a large share
+    of all titles still spreads its sorting over many tasks; only the finished edge rows are
+    then gathered per drug.
     """
-    kept = drop_null_keys(mentions).repartition("drug")
-    return nest_graph(edges(kept, order))
+    return nest_graph(edges(mentions, order))
 
 
 def edge_counts(mentions: DataFrame) -> DataFrame:
