@@ -52,13 +52,26 @@ def daily_sales(lines: DataFrame, start: dt.date | str = SALES_START, end: dt.da
     return kept.groupBy("day").agg(F.sum("amount").alias("ventes")).select(F.col("day").alias("date"), "ventes").orderBy("date")
 
 
+def _per_product(lines: DataFrame, products: DataFrame, keys: list) -> DataFrame:
+    """Sum amounts per (keys, product) before joining the nomenclature.
+
+    Decimal sums are exact and skip nulls at every level, so summing these partial sums later
+    equals summing the lines. The join then carries one row per key and product instead of
+    one per line, which keeps a popular product or a large client from flooding a join task.
+    """
+    partial = lines.where(F.col("prod_id").isNotNull()).groupBy(*keys, "prod_id").agg(F.sum(line_amount()).alias("amount"))
+    p = products.select("product_id", "product_type")
+    return partial.join(p, partial["prod_id"] == p["product_id"], "inner").select(*keys, "product_type", "amount")
+
+
 def daily_category_sales(
     lines: DataFrame, products: DataFrame, start: dt.date | str = SALES_START, end: dt.date | str = SALES_END
 ) -> DataFrame:
     """Revenue per UTC day and product type (as stored) for lines with a known product."""
-    kept = date_range_filter(lines, start, end)
-    j = sales_product_join(kept, products).select(utc_day(kept).alias("date"), "product_type", "amount")
-    return j.groupBy("date", "product_type").agg(F.sum("amount").alias("ventes")).orderBy("date", "product_type")
+    kept = date_range_filter(lines, start, end).withColumn("_day", utc_day(lines))
+    j = _per_product(kept, products, ["_day"])
+    out = j.groupBy("_day", "product_type").agg(F.sum("amount").alias("ventes"))
+    return out.select(F.col("_day").alias("date"), "product_type", "ventes").orderBy("date", "product_type")
 
 
 def _category_sum(category: str):
@@ -73,7 +86,7 @@ def client_type_sales(
     categories: tuple[str, str] = (FURNITURE, DECORATION),
 ) -> DataFrame:
     """Per (client, product type): the conditional furniture and decoration sums."""
-    j = sales_product_join(date_range_filter(lines, start, end), products)
+    j = _per_product(date_range_filter(lines, start, end), products, ["client_id"])
     a, b = categories
     return j.groupBy("client_id", "product_type").agg(_category_sum(a).alias("ventes_meubles"), _category_sum(b).alias("ventes_deco"))
 
@@ -91,7 +104,7 @@ def client_category_sales(
     sums: a client with only other categories gets 0 and 0, and a value is null only when all
     of the client's joined lines are of that category with a null amount.
     """
-    j = sales_product_join(date_range_filter(lines, start, end), products)
+    j = _per_product(date_range_filter(lines, start, end), products, ["client_id"])
     a, b = categories
     return j.groupBy("client_id").agg(
         _category_sum(a).cast("decimal(38,2)").alias("ventes_meubles"),
