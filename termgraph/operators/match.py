@@ -210,16 +210,27 @@ def theta_join_udf(
 
 
 def dated_mention_predicate(since: str = "2020-01-01") -> Callable[[pd.DataFrame], pd.Series]:
-    """The dated-mention test as user code over combined pandas rows."""
+    """The dated-mention test as user code over combined pandas rows.
+
+    Null inputs give null; the substring test runs only on rows that pass the cheap checks,
+    with each distinct title and term lower-cased once per batch.
+    """
     since_day = pd.Timestamp(since).date()
 
     def predicate(rows: pd.DataFrame) -> pd.Series:
-        def one(title, drug, day):
-            if title is None or drug is None or drug == "" or day is None or pd.isna(day):
-                return None
-            return day >= since_day and drug.lower() in title.lower()
-
-        return pd.Series([one(t, d, day) for t, d, day in zip(rows["title"], rows["drug"], rows["date"])], dtype="object")
+        title, drug, day = rows["title"], rows["drug"], rows["date"]
+        known = title.notna() & drug.notna() & day.notna()
+        out = pd.Series(pd.NA, index=rows.index, dtype="boolean")
+        out[known & (drug == "")] = False
+        cand = known & (drug != "")
+        out[cand] = False
+        dated = cand.copy()
+        dated[cand] = [d >= since_day for d in day[cand]]
+        titles, terms = title[dated], drug[dated]
+        lower_title = {t: t.lower() for t in titles.unique()}
+        lower_term = {d: d.lower() for d in terms.unique()}
+        out[dated] = [lower_term[d] in lower_title[t] for t, d in zip(titles, terms)]
+        return out
 
     return predicate
 
