@@ -145,3 +145,24 @@ def first_mentions(mentions: DataFrame) -> DataFrame:
     return mentions.groupBy("drug", "kind").agg(
         F.min("date").alias("first_date"), F.count(F.lit(1)).alias("n_mentions")
     )
+
+
+def monthly_mentions(mentions: DataFrame) -> DataFrame:
+    """Per (drug, kind, month of publication): the number of mentions; undated ones under null."""
+    month = F.trunc(F.col("date"), "month")
+    return mentions.groupBy("drug", "kind", month.alias("month")).agg(F.count(F.lit(1)).alias("n_mentions"))
+
+
+def journal_coverage(pubs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Per journal: publications, publications mentioning at least one term, and their share.
+
+    Publications are identified by (kind, source_file, line_no). The matched positions are
+    deduplicated and left-joined as a flag, so a publication matched by many terms still
+    counts once and the mention join runs once.
+    """
+    keyed = pubs.where(F.col("journal").isNotNull())
+    pos = ["kind", "source_file", "line_no"]
+    hits = mentions.select(*pos).distinct().withColumn("_flag", F.lit(1))
+    both = keyed.join(hits, pos, "left").withColumn("_hit", F.coalesce(F.col("_flag"), F.lit(0)))
+    g = both.groupBy("journal").agg(F.count(F.lit(1)).alias("n_publications"), F.sum("_hit").cast("bigint").alias("n_mentioning"))
+    return g.withColumn("share", F.col("n_mentioning") / F.col("n_publications"))

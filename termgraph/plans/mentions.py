@@ -86,3 +86,14 @@ def unmentioned_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Dictionary terms that no publication mentions."""
     drugs = read_drugs(spark, table_path(folder, "drugs"))
     return validate.unmentioned_drugs(drugs, mentions(spark, folder))
+
+
+def drug_monthly_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions per drug, source kind and month of publication."""
+    return records.monthly_mentions(mentions(spark, folder))
+
+
+def journal_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per journal: how many of its publications mention a dictionary term."""
+    drugs, pubs = load_inputs(spark, folder)
+    return records.journal_coverage(pubs, match.mention_join(drugs, pubs))
