@@ -9,7 +9,8 @@ Two strategies compute the same multiset:
 
 ``blocked`` (default)
     Each term is keyed by its first ``k`` characters (the whole term when shorter). Each title
-    is exploded into its distinct substrings of those key lengths, the exploded rows are
+    is exploded into its distinct ``k``-character substrings and the short terms it contains
+    (or, with many short terms, its substrings of every shorter length), the exploded rows are
     equi-joined to the keys, and ``contains`` confirms the candidates. Per title this costs a
     hash probe per character position instead of one substring test per dictionary term.
     While the dictionary has at most ``max_broadcast_terms`` rows the keys are broadcast and
@@ -71,10 +72,33 @@ def _grams(c: Column, lengths: list[int]) -> Column:
     return F.array_distinct(parts[0] if len(parts) == 1 else F.concat(*parts))
 
 
-def _key_lengths(terms: DataFrame, k: int) -> list[int]:
-    """Key lengths in use: ``k`` plus the lengths of shorter terms (at most ``k - 1`` values)."""
-    short = terms.where(F.length("_term") < k).select(F.length("_term").alias("n")).distinct().collect()
-    return sorted({r["n"] for r in short} | {k})
+def _short_keys(terms: DataFrame, k: int, limit: int) -> list[str] | None:
+    """Distinct lower-cased terms shorter than ``k``, or None when there are more than ``limit``."""
+    rows = terms.where(F.length("_term") < k).select("_term").distinct().limit(limit + 1).collect()
+    return None if len(rows) > limit else sorted(r["_term"] for r in rows)
+
+
+def _short_lengths(terms: DataFrame, k: int) -> list[int]:
+    """Lengths of terms shorter than ``k`` (at most ``k - 1`` values)."""
+    return sorted(r["n"] for r in terms.where(F.length("_term") < k).select(F.length("_term").alias("n")).distinct().collect())
+
+
+def _title_keys(terms: DataFrame, k: int, max_short_keys: int) -> Column:
+    """The join keys a title offers: its distinct k-grams, plus short terms it contains.
+
+    A term shorter than ``k`` is its own key. When such terms are few, each is tested with
+    ``contains`` and offered as a key only if present, which avoids extracting grams of every
+    shorter length; otherwise the title also offers its grams of those lengths.
+    """
+    title = F.col("_title")
+    short = _short_keys(terms, k, max_short_keys)
+    if short is None:
+        return _grams(title, sorted(set(_short_lengths(terms, k)) | {k}))
+    grams = _grams(title, [k])
+    if not short:
+        return grams
+    present = F.filter(F.array(*[F.lit(t) for t in short]), lambda t: title.contains(t))
+    return F.array_distinct(F.concat(grams, present))
 
 
 def _finish(joined: DataFrame, pub_columns: list[str]) -> DataFrame:
@@ -87,6 +111,7 @@ def mention_join(
     strategy: str = "blocked",
     k: int = DEFAULT_BLOCK,
     max_broadcast_terms: int = DEFAULT_MAX_BROADCAST_TERMS,
+    max_short_keys: int = 1000,
 ) -> DataFrame:
     """All (dictionary row, publication row) pairs where the title contains the term.
 
@@ -103,16 +128,16 @@ def mention_join(
     if strategy == "broadcast" and small:
         joined = titled.join(F.broadcast(terms), F.col("_title").contains(F.col("_term")), "inner")
         return _finish(joined, pub_columns)
-    lengths = _key_lengths(terms, k)
+    title_keys = _title_keys(terms, k, max_short_keys)
     keys = terms.withColumn("_gram", F.substring("_term", 1, k))
     if small:
-        exploded = titled.withColumn("_gram", F.explode(_grams(F.col("_title"), lengths)))
+        exploded = titled.withColumn("_gram", F.explode(title_keys))
         joined = exploded.join(F.broadcast(keys), "_gram", "inner")
         return _finish(joined, pub_columns)
-    return _blocked_by_shuffle(titled, keys, lengths, pub_columns)
+    return _blocked_by_shuffle(titled, keys, title_keys, pub_columns)
 
 
-def _blocked_by_shuffle(titled: DataFrame, keys: DataFrame, lengths: list[int], pub_columns: list[str]) -> DataFrame:
+def _blocked_by_shuffle(titled: DataFrame, keys: DataFrame, title_keys: Column, pub_columns: list[str]) -> DataFrame:
     """Blocked join for dictionaries too large to broadcast.
 
     Only narrow rows are shuffled: (file position, gram) pairs, deduplicated so that copies of
@@ -121,7 +146,7 @@ def _blocked_by_shuffle(titled: DataFrame, keys: DataFrame, lengths: list[int],
     each copy of a record meets each candidate once, and ``contains`` confirms the match.
     """
     pos = ["kind", "source_file", "line_no"]
-    grams = titled.select(*pos, F.explode(_grams(F.col("_title"), lengths)).alias("_gram")).distinct()
+    grams = titled.select(*pos, F.explode(title_keys).alias("_gram")).distinct()
     ids = keys.withColumn("_term_id", F.monotonically_increasing_id())
     candidates = grams.join(ids, "_gram", "inner").select(*pos, "_term_id", "atccode", "drug", "_term")
     joined = titled.join(candidates, pos, "inner")
