@@ -7,13 +7,19 @@ import os
 import duckdb
 
 
+# Field names of the struct types in query outputs; other dicts are maps.
+STRUCT_FIELDS = {"title", "date", "trial", "pubmed"}
+
+
 def norm(v):
     if v is None:
         return None
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(norm(x) for x in v.values())
+        if v and set(v) <= STRUCT_FIELDS:
+            return tuple(norm(x) for x in v.values())
+        return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, decimal.Decimal):
