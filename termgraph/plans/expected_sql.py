@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the flat queries return.
+"""Expected results stated as SQL (DuckDB dialect).
 
 Each constant is a complete query over the raw tables registered as views under their own
 names: drugs, clinical_trials, pubmed_articles, retail_transactions, product_nomenclature.

@@ -9,7 +9,9 @@ LINE = "tx_id long, date timestamp, client_id long, prod_id long, prod_price dec
 
 def _lines(spark):
     # Made-up sales lines for the test.
-    t = lambda *a: dt.datetime(*a, tzinfo=UTC)
+    def t(*a):
+        return dt.datetime(*a, tzinfo=UTC)
+
     rows = [
         (1, t(2019, 1, 1, 0, 0, 0), 10, 100, Decimal("2.50"), 2, t(2019, 1, 1, 1)),
         (2, t(2019, 12, 31, 23, 59, 59), 10, 200, Decimal("1.00"), 3, t(2020, 1, 2)),
@@ -59,14 +61,17 @@ def test_client_report(spark):
     }
 
 
+def _add(a, b):
+    return b if a is None else (a if b is None else a + b)
+
+
 def test_client_report_equals_two_level_sum(spark):
     lines, products = _lines(spark), _products(spark)
     inner = sales.client_type_sales(lines, products)
     outer = {}
     for r in inner.collect():
         m, d = outer.get(r.client_id, (None, None))
-        add = lambda a, b: b if a is None else (a if b is None else a + b)
-        outer[r.client_id] = (add(m, r.ventes_meubles), add(d, r.ventes_deco))
+        outer[r.client_id] = (_add(m, r.ventes_meubles), _add(d, r.ventes_deco))
     one = {r.client_id: (r.ventes_meubles, r.ventes_deco) for r in sales.client_category_sales(lines, products).collect()}
     assert one == outer
 
