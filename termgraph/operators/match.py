@@ -162,16 +162,17 @@ def theta_join(
     """Inner join on any predicate over the combined row; a null predicate counts as false.
 
     The predicate has no equi-join key, so every pair is tested. ``small`` is broadcast after
-    its row count is checked; a larger ``small`` side is cut into slices of at most
-    ``max_small_rows`` rows (by a hash of the row) and each slice is broadcast in turn, so no
-    broadcast ever exceeds the bound.
+    its row count is checked; a larger ``small`` side is spread round-robin over as many
+    partitions as it needs for each to hold at most ``max_small_rows`` rows, and each partition
+    is broadcast in turn against ``large``, so no broadcast exceeds the bound and every row of
+    ``small`` is in exactly one slice.
     """
     n = small.count()
     large = spread(large)
     if n <= max_small_rows:
         return large.join(F.broadcast(small), condition, "inner")
     slices = -(-n // max_small_rows)
-    sliced = small.withColumn("_slice", F.pmod(F.xxhash64(*[F.col(c) for c in small.columns]), F.lit(slices)))
+    sliced = small.repartition(slices).withColumn("_slice", F.spark_partition_id())
     out = None
     for i in range(slices):
         part = sliced.where(F.col("_slice") == i).drop("_slice")

@@ -11,9 +11,10 @@ object per drug to OUT, replacing earlier output.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from termgraph.functions.text import clean_name
@@ -32,16 +33,22 @@ from termgraph.sources.tables import (
     table_path,
 )
 
+log = logging.getLogger(__name__)
+
 TRIAL_CSV_COLUMNS = ["id", "scientific_title", "date", "journal"]
 PUBMED_CSV_COLUMNS = ["id", "title", "date", "journal"]
 
 
+def _clean_journals(mentions: DataFrame) -> DataFrame:
+    return mentions.withColumn("journal", clean_name(F.col("journal")))
+
+
 def build_link_graph(drugs: DataFrame, pubs: DataFrame, clean_journals: bool = False) -> DataFrame:
     """Dictionary and publications -> one row per drug with its journal map."""
-    m = match.mention_join(drugs, pubs)
+    m = drugs.transform(match.mention_join, pubs)
     if clean_journals:
-        m = m.withColumn("journal", clean_name(F.col("journal")))
-    return records.link_graph_from_mentions(m)
+        m = m.transform(_clean_journals)
+    return m.transform(records.link_graph_from_mentions)
 
 
 def _read_inputs(spark: SparkSession, drugs_path: str, trials_path: str, pubmed_path: str, input_format: str):
@@ -70,7 +77,10 @@ def link_graph_job(
 ) -> None:
     """Read the inputs, build the graph and write it as JSON lines to ``out_path``."""
     drugs, pubs = _read_inputs(spark, drugs_path, trials_path, pubmed_path, input_format)
-    graph_json.write_graph_json(build_link_graph(drugs, pubs, clean_journals), out_path)
+    seen = Observation("link_graph")
+    graph = build_link_graph(drugs, pubs, clean_journals).observe(seen, F.count(F.lit(1)).alias("drugs"))
+    graph_json.write_graph_json(graph, out_path)
+    log.info("%d drugs mentioned in publications, written to %s", seen.get["drugs"], out_path)
 
 
 def write_folder_graph(spark: SparkSession, folder: str, name: str, clean_journals: bool = False) -> str:
