@@ -181,16 +181,25 @@ def theta_join(
     return out
 
 
-def dated_mention_condition(since: str = "2020-01-01") -> Column:
+def with_lower(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the lower case of ``column`` as ``name``.
+
+    A join condition is evaluated per pair, so an expression of one side's columns inside it
+    is recomputed for every pair; projecting it on that side first computes it once per row.
+    """
+    return df.withColumn(name, F.lower(F.col(column)))
+
+
+def dated_mention_condition(since: str = "2020-01-01", title_lower: str = "_title_lc", term_lower: str = "_term_lc") -> Column:
     """Predicate used as the worked theta-join example: a dated mention.
 
-    The publication's date is on or after ``since`` and its lower-cased title contains the
-    lower-cased, non-empty term.
+    The publication's date is on or after ``since`` and its lower-cased title (column
+    ``title_lower``) contains the lower-cased, non-empty term (column ``term_lower``).
     """
     return (
         (F.col("date") >= F.lit(since).cast("date"))
         & (F.col("drug") != "")
-        & F.lower(F.col("title")).contains(F.lower(F.col("drug")))
+        & F.col(title_lower).contains(F.col(term_lower))
     )
 
 

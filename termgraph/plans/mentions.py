@@ -61,7 +61,9 @@ def mentions_with_keys(spark: SparkSession, folder: str) -> DataFrame:
 def dated_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Predicate join of dictionary and publications: mentions dated on or after 2020-01-01."""
     drugs, pubs = load_inputs(spark, folder)
-    j = match.theta_join(drugs, pubs, match.dated_mention_condition("2020-01-01"))
+    terms = match.with_lower(drugs, "drug", "_term_lc")
+    titles = match.with_lower(pubs, "title", "_title_lc")
+    j = match.theta_join(terms, titles, match.dated_mention_condition("2020-01-01"))
     return j.select(*match.MENTION_COLUMNS)
 
 

@@ -54,11 +54,12 @@ def test_theta_join_and_udf_agree(spark):
     drugs, pubs = _pubs(spark)
     since = fx.dt.date(2020, 1, 1)
     want = collections.Counter(m for m in fx.mentions() if m[5] is not None and m[5] >= since)
-    built_in = match.theta_join(drugs, pubs, match.dated_mention_condition("2020-01-01"))
+    terms, titles = match.with_lower(drugs, "drug", "_term_lc"), match.with_lower(pubs, "title", "_title_lc")
+    built_in = match.theta_join(terms, titles, match.dated_mention_condition("2020-01-01"))
     udf = match.theta_join_udf(drugs, pubs, match.dated_mention_predicate("2020-01-01"))
     assert _bag(built_in) == want
     assert _bag(udf) == want
-    sliced = match.theta_join(drugs, pubs, match.dated_mention_condition("2020-01-01"), max_small_rows=3)
+    sliced = match.theta_join(terms, titles, match.dated_mention_condition("2020-01-01"), max_small_rows=3)
     assert _bag(sliced) == want
 
 
