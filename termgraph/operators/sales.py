@@ -19,6 +19,10 @@ SALES_START = "2019-01-01"
 SALES_END = "2019-12-31"
 FURNITURE, DECORATION = "MEUBLE", "DECO"
 
+# Type of a sum of line amounts (decimal(12,2) price times int quantity). Sums of partial
+# sums are cast back to it; under ANSI mode an overflow fails instead of giving null.
+LINE_SUM = "decimal(33,2)"
+
 
 def date_range_filter(lines: DataFrame, start: dt.date | str = SALES_START, end: dt.date | str = SALES_END, column: str = "date") -> DataFrame:
     """Lines whose UTC day of ``column`` lies in [start, end], columns unchanged."""
@@ -70,7 +74,7 @@ def daily_category_sales(
     """Revenue per UTC day and product type (as stored) for lines with a known product."""
     kept = date_range_filter(lines, start, end).withColumn("_day", utc_day(lines))
     j = _per_product(kept, products, ["_day"])
-    out = j.groupBy("_day", "product_type").agg(F.sum("amount").alias("ventes"))
+    out = j.groupBy("_day", "product_type").agg(F.sum("amount").cast(LINE_SUM).alias("ventes"))
     return out.select(F.col("_day").alias("date"), "product_type", "ventes").orderBy("date", "product_type")
 
 
@@ -88,7 +92,9 @@ def client_type_sales(
     """Per (client, product type): the conditional furniture and decoration sums."""
     j = _per_product(date_range_filter(lines, start, end), products, ["client_id"])
     a, b = categories
-    return j.groupBy("client_id", "product_type").agg(_category_sum(a).alias("ventes_meubles"), _category_sum(b).alias("ventes_deco"))
+    return j.groupBy("client_id", "product_type").agg(
+        _category_sum(a).cast(LINE_SUM).alias("ventes_meubles"), _category_sum(b).cast(LINE_SUM).alias("ventes_deco")
+    )
 
 
 def client_category_sales(
