@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termgraph.sources.tables import PUBLICATION_COLUMNS
+from termgraph.sources.tables import PUBLICATION_COLUMNS, spread
 
 MENTION_COLUMNS = ["atccode", "drug", *PUBLICATION_COLUMNS]
 
@@ -40,21 +40,6 @@ DEFAULT_BLOCK = 3
 DEFAULT_MAX_BROADCAST_TERMS = 200_000
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over at least the cluster's default parallelism.
-
-    The matching work per row is heavy, so an input with fewer partitions than cores (a small
-    file with one row group, say) would leave cores idle. Inputs that already have enough
-    partitions, as any large scan does, are left alone and are not shuffled.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def _terms(drugs: DataFrame) -> DataFrame:
     """Dictionary rows that can match: non-null, non-empty terms, with their lower case."""
     return drugs.where(F.col("drug").isNotNull() & (F.col("drug") != "")).select(

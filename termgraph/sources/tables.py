@@ -20,6 +20,22 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from termgraph.functions.dates import DATE_FORMS, normalize_date
 from termgraph.functions.text import empty_to_null
 
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over at least the cluster's default parallelism.
+
+    Per-row work on publications (date parsing, title matching) is heavy, so an input with
+    fewer partitions than cores (a small file with one row group, say) would leave cores idle.
+    Inputs that already have enough partitions, as any large scan does, are left alone and are
+    not shuffled; streaming inputs pass unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
 DRUGS_SCHEMA = StructType([StructField("atccode", StringType()), StructField("drug", StringType())])
 
 _EXPORT_TAIL = [
@@ -64,9 +80,10 @@ def as_publications(
     """Bring one export to the publications schema.
 
     id, title and journal are kept as stored except that empty strings become null; the date
-    is normalized; source_file and line_no carry file order.
+    is normalized; source_file and line_no carry file order. A small batch export is first
+    spread over the cluster's cores, so parsing and matching do not run in one task per file.
     """
-    return export.select(
+    return spread(export).select(
         F.lit(kind).alias("kind"),
         empty_to_null(F.col("id")).alias("id"),
         empty_to_null(F.col(title_column)).alias("title"),
