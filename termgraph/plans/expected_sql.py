@@ -17,17 +17,17 @@ def _parsed(c: str) -> str:
     return "coalesce(" + ", ".join(f"try_strptime(trim({c}), '{f}')" for f in _FORMS) + ")::DATE"
 
 
-def _normalized(c: str) -> str:
+def normalized_date(c: str) -> str:
     return f"CASE WHEN {c} IS NULL OR trim({c}) = '' THEN NULL ELSE {_parsed(c)} END"
 
 
 PUBLICATIONS_CTE = f"""publications AS (
     SELECT 'trial' AS kind, NULLIF(id, '') AS id, NULLIF(scientific_title, '') AS title,
-           {_normalized('date')} AS date, NULLIF(journal, '') AS journal, source_file, line_no
+           {normalized_date('date')} AS date, NULLIF(journal, '') AS journal, source_file, line_no
     FROM clinical_trials
     UNION ALL
     SELECT 'pubmed' AS kind, NULLIF(id, '') AS id, NULLIF(title, '') AS title,
-           {_normalized('date')} AS date, NULLIF(journal, '') AS journal, source_file, line_no
+           {normalized_date('date')} AS date, NULLIF(journal, '') AS journal, source_file, line_no
     FROM pubmed_articles
 )"""
 
@@ -57,9 +57,9 @@ DATED_MENTIONS_SQL = f"WITH {MENTIONS_CTE} SELECT * FROM mentions WHERE date >=
 PUBLICATIONS_SQL = f"WITH {PUBLICATIONS_CTE} SELECT * FROM publications"
 
 NORMALIZED_DATES_SQL = f"""
-SELECT 'trial' AS kind, source_file, line_no, date AS raw_date, {_normalized('date')} AS date FROM clinical_trials
+SELECT 'trial' AS kind, source_file, line_no, date AS raw_date, {normalized_date('date')} AS date FROM clinical_trials
 UNION ALL
-SELECT 'pubmed' AS kind, source_file, line_no, date AS raw_date, {_normalized('date')} AS date FROM pubmed_articles
+SELECT 'pubmed' AS kind, source_file, line_no, date AS raw_date, {normalized_date('date')} AS date FROM pubmed_articles
 """
 
 FIRST_MENTIONS_SQL = f"""WITH {MENTIONS_CTE}
@@ -216,17 +216,9 @@ FROM retail_transactions t JOIN product_nomenclature p ON t.prod_id = p.product_
 ORPHAN_LINES_SQL = f"""SELECT prod_id, count(*) AS n_lines, sum({_AMOUNT}) AS ventes FROM retail_transactions
 WHERE prod_id IS NULL OR prod_id NOT IN (SELECT product_id FROM product_nomenclature) GROUP BY prod_id"""
 
-PUBMED_CSV_SQL = f"SELECT NULLIF(id, '') AS id, NULLIF(title, '') AS title, {_normalized('date')} AS date, NULLIF(journal, '') AS journal FROM pubmed_articles"
-
-TRIALS_CSV_SQL = f"SELECT NULLIF(id, '') AS id, NULLIF(scientific_title, '') AS title, {_normalized('date')} AS date, NULLIF(journal, '') AS journal FROM clinical_trials"
-
-DICTIONARY_SQL = "SELECT NULLIF(atccode, '') AS atccode, NULLIF(drug, '') AS drug FROM drugs"
-
 ASSOCIATIONS_SQL = f"""WITH {MENTIONS_CTE}
 SELECT DISTINCT atccode, drug, kind, id, title, journal, date AS date_mention FROM mentions"""
 
-BACKFILL_SQL = f"WITH {MENTIONS_CTE} SELECT * FROM mentions WHERE atccode LIKE 'A%'"
-
 PUBMED_STAGE_SQL = "SELECT * FROM pubmed_articles"
 
 MONTHLY_MENTIONS_SQL = f"""WITH {MENTIONS_CTE}
