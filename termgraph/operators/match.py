@@ -14,8 +14,10 @@ Two strategies compute the same multiset:
     equi-joined to the keys, and ``contains`` confirms the candidates. Per title this costs a
     hash probe per character position instead of one substring test per dictionary term.
     While the dictionary has at most ``max_broadcast_terms`` rows the keys are broadcast and
-    the publications are never shuffled; above that, a narrow (row key, gram) table is joined
-    by shuffle and the publications are joined back on their file position.
+    the publications are never shuffled. Above that, the distinct keys (far fewer than terms)
+    are broadcast to drop grams that begin no term, the remaining narrow (file position, gram)
+    rows are joined to the terms by shuffle, and the publications are joined back on their file
+    position.
 
 ``broadcast``
     A nested-loop join of every publication against the broadcast dictionary, confirmed by
@@ -97,6 +99,7 @@ def mention_join(
     k: int = DEFAULT_BLOCK,
     max_broadcast_terms: int = DEFAULT_MAX_BROADCAST_TERMS,
     max_short_keys: int = 1000,
+    max_broadcast_keys: int = 500_000,
 ) -> DataFrame:
     """All (dictionary row, publication row) pairs where the title contains the term.
 
@@ -119,19 +122,29 @@ def mention_join(
         exploded = titled.withColumn("_gram", F.explode(title_keys))
         joined = exploded.join(F.broadcast(keys), "_gram", "inner")
         return _finish(joined, pub_columns)
-    return _blocked_by_shuffle(titled, keys, title_keys, pub_columns)
+    return _blocked_by_shuffle(titled, keys, title_keys, pub_columns, max_broadcast_keys)
 
 
-def _blocked_by_shuffle(titled: DataFrame, keys: DataFrame, title_keys: Column, pub_columns: list[str]) -> DataFrame:
+def _blocked_by_shuffle(
+    titled: DataFrame, keys: DataFrame, title_keys: Column, pub_columns: list[str], max_broadcast_keys: int
+) -> DataFrame:
     """Blocked join for dictionaries too large to broadcast.
 
     Only narrow rows are shuffled: (file position, gram) pairs, deduplicated so that copies of
     one record (same kind, source_file and line_no) are probed once, and the dictionary keys
     with a per-row id. Candidates then join back to the publications on file position, where
     each copy of a record meets each candidate once, and ``contains`` confirms the match.
+
+    Distinct keys are far fewer than terms (they are at most ``k`` characters long). When their
+    count is within ``max_broadcast_keys`` they are broadcast and the grams are semi-joined to
+    them before the shuffle, so only grams that begin some term leave their task.
     """
     pos = ["kind", "source_file", "line_no"]
-    grams = titled.select(*pos, F.explode(title_keys).alias("_gram")).distinct()
+    grams = titled.select(*pos, F.explode(title_keys).alias("_gram"))
+    distinct_keys = keys.select("_gram").distinct()
+    if distinct_keys.count() <= max_broadcast_keys:
+        grams = grams.join(F.broadcast(distinct_keys), "_gram", "left_semi")
+    grams = grams.distinct()
     ids = keys.withColumn("_term_id", F.monotonically_increasing_id())
     candidates = grams.join(ids, "_gram", "inner").select(*pos, "_term_id", "atccode", "drug", "_term")
     joined = titled.join(candidates, pos, "inner")

@@ -26,10 +26,10 @@ def raw_exports(spark: SparkSession, folder: str) -> DataFrame:
     return t.select(F.lit(TRIAL).alias("kind"), *cols).unionByName(p.select(F.lit(PUBMED).alias("kind"), *cols))
 
 
-def mentions(spark: SparkSession, folder: str, strategy: str = "blocked") -> DataFrame:
+def mentions(spark: SparkSession, folder: str, strategy: str = "blocked", max_broadcast_terms: int = match.DEFAULT_MAX_BROADCAST_TERMS) -> DataFrame:
     """The mentions table of a folder of exports."""
     drugs, pubs = load_inputs(spark, folder)
-    return match.mention_join(drugs, pubs, strategy=strategy)
+    return match.mention_join(drugs, pubs, strategy=strategy, max_broadcast_terms=max_broadcast_terms)
 
 
 def publications_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +48,18 @@ def mentions_nested_loop(spark: SparkSession, folder: str) -> DataFrame:
     return mentions(spark, folder, strategy="broadcast")
 
 
+def mentions_default(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions by the default plan: title grams hash-joined to the broadcast term keys."""
+    return mentions(spark, folder)
+
+
 def mentions_blocked(spark: SparkSession, folder: str) -> DataFrame:
-    """Mentions by the prefix-blocked equi-join, suited to large dictionaries."""
-    return mentions(spark, folder, strategy="blocked")
+    """Mentions by the blocked join in its form for dictionaries too large to broadcast.
+
+    Only (file position, gram) rows and the term keys are shuffled; candidates join back to
+    the publications on file position. The result equals the broadcast forms.
+    """
+    return mentions(spark, folder, strategy="blocked", max_broadcast_terms=0)
 
 
 def mentions_with_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ def test_every_strategy_equals_brute_force(spark):
     assert _bag(match.mention_join(drugs, pubs, strategy="blocked")) == want
     assert _bag(match.mention_join(drugs, pubs, strategy="blocked", max_broadcast_terms=0)) == want
     assert _bag(match.mention_join(drugs, pubs, strategy="broadcast", max_broadcast_terms=0)) == want
+    assert _bag(match.mention_join(drugs, pubs, max_broadcast_terms=0, max_broadcast_keys=0)) == want
     for k in (1, 2, 5, 12):
         assert _bag(match.mention_join(drugs, pubs, k=k)) == want
         assert _bag(match.mention_join(drugs, pubs, k=k, max_short_keys=0)) == want
