@@ -123,7 +123,7 @@ def graph_json_records(spark: SparkSession, folder: str) -> DataFrame:
 def saved_graph_journal_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every (drug, journal) key pair of a saved graph."""
     out = write_folder_graph(spark, folder, "graph_json")
-    return records.graph_journal_keys(graph_json.read_graph_json(spark, out))
+    return graph_json.read_graph_keys(spark, out)
 
 
 def outer_combined_edges(spark: SparkSession, folder: str) -> DataFrame:

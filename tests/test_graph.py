@@ -163,3 +163,10 @@ def test_graph_from_tables_keeps_repeats_once(spark, tmp_dir):
     norm = {d: {j: {k: sorted(v, key=str) for k, v in p.items()} for j, p in js.items()} for d, js in g.items()}
     want = {d: {j: {k: sorted(v, key=str) for k, v in p.items()} for j, p in js.items()} for d, js in want.items()}
     assert norm == want
+
+
+def test_graph_keys_read_without_records(spark, tmp_dir):
+    drugs, pubs = _inputs(spark)
+    graph_json.write_graph_json(build_link_graph(drugs, pubs), f"{tmp_dir}/g")
+    keys = {tuple(r) for r in graph_json.read_graph_keys(spark, f"{tmp_dir}/g").collect()}
+    assert keys == {(d, j) for d, js in fx.graph().items() for j in js}
