@@ -86,9 +86,16 @@ def outer_combine(trial_lists: DataFrame, pubmed_lists: DataFrame, records: str
 
 
 def nest_graph(edge_rows: DataFrame) -> DataFrame:
-    """Fold edges into one row per drug: a journal -> {trial, pubmed} map in journal order."""
+    """Fold edges into one row per drug: a journal -> {trial, pubmed} map in journal order.
+
+    Edges are range-partitioned by drug, which the per-drug aggregation reuses, and each
+    partition is then sorted: drugs come out in key order across partitions (and written
+    files) without a separate sort of the finished graph.
+    """
     entry = F.struct(F.col("journal").alias("key"), F.struct("trial", "pubmed").alias("value"))
-    return edge_rows.groupBy("drug").agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("journals"))
+    by_drug = edge_rows.repartitionByRange("drug")
+    nested = by_drug.groupBy("drug").agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("journals"))
+    return nested.sortWithinPartitions("drug")
 
 
 def link_graph_from_mentions(mentions: DataFrame, order: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
