@@ -170,3 +170,10 @@ def test_graph_keys_read_without_records(spark, tmp_dir):
     graph_json.write_graph_json(build_link_graph(drugs, pubs), f"{tmp_dir}/g")
     keys = {tuple(r) for r in graph_json.read_graph_keys(spark, f"{tmp_dir}/g").collect()}
     assert keys == {(d, j) for d, js in fx.graph().items() for j in js}
+
+
+def test_written_drugs_follow_key_order_across_files(spark, tmp_dir):
+    drugs, pubs = _inputs(spark)
+    graph_json.write_graph_json(build_link_graph(drugs, pubs.repartition(3)), f"{tmp_dir}/g")
+    order = [next(iter(json.loads(line))) for p in sorted(glob.glob(f"{tmp_dir}/g/part-*")) for line in open(p, encoding="utf-8") if line.strip()]
+    assert order == sorted(fx.graph())
