@@ -119,7 +119,13 @@ def client_category_sales(
 
 
 def orphan_transactions(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per prod_id matching no product (null as one group): line count and revenue."""
+    """Per prod_id matching no product (null as one group): line count and revenue.
+
+    Lines without a product id cannot match and skip the join: in a shuffled anti join they
+    would all hash to one task.
+    """
     p = products.select(F.col("product_id"))
-    orphans = lines.join(p, lines["prod_id"] == p["product_id"], "left_anti")
+    keyed = lines.where(F.col("prod_id").isNotNull())
+    unmatched = keyed.join(p, keyed["prod_id"] == p["product_id"], "left_anti")
+    orphans = unmatched.unionByName(lines.where(F.col("prod_id").isNull()))
     return orphans.groupBy("prod_id").agg(F.count(F.lit(1)).alias("n_lines"), F.sum(line_amount()).alias("ventes"))
