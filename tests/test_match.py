@@ -45,6 +45,22 @@ def test_matching_rules(spark):
     assert not any(r.drug in ("", None) for r in m)
 
 
+def test_repeats_overlaps_and_long_titles(spark):
+    # Made-up titles with terms repeated at every offset, overlapping and inside a long title.
+    words = ["abcab", "bcabc", "cabca", "aaaaa", "xyz", "abcabcabc", "zz"]
+    drugs = spark.createDataFrame([(f"T{i}", w) for i, w in enumerate(words)], "atccode string, drug string")
+    titles = ["abcabcabcabcabc", "aaaaaaaaaaaa", "xabcabcab", "zzz" * 400 + "abcab", "ab", "cabc aaaa aaaaa"]
+    pubs = spark.createDataFrame(
+        [("trial", str(i), t, None, "J", "f", i) for i, t in enumerate(titles)],
+        "kind string, id string, title string, date date, journal string, source_file string, line_no long",
+    )
+    want = collections.Counter(
+        (f"T{i}", w, "trial", str(j), t, None, "J", "f", j) for i, w in enumerate(words) for j, t in enumerate(titles) if w in t
+    )
+    for options in ({}, {"strategy": "broadcast"}, {"max_broadcast_terms": 0}, {"k": 4}, {"max_short_keys": 0}):
+        assert _bag(match.mention_join(drugs, pubs, **options)) == want
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     drugs, pubs = _pubs(spark)
     want = collections.Counter(fx.mentions())
