@@ -78,6 +78,16 @@ def daily_category_sales(
     return out.select(F.col("_day").alias("date"), "product_type", "ventes").orderBy("date", "product_type")
 
 
+def monthly_category_sales(
+    lines: DataFrame, products: DataFrame, start: dt.date | str = SALES_START, end: dt.date | str = SALES_END
+) -> DataFrame:
+    """Revenue per UTC calendar month and product type (as stored) for lines with a known product."""
+    kept = date_range_filter(lines, start, end).withColumn("_month", F.trunc(utc_day(lines), "month"))
+    j = _per_product(kept, products, ["_month"])
+    out = j.groupBy("_month", "product_type").agg(F.sum("amount").cast(LINE_SUM).alias("ventes"))
+    return out.select(F.col("_month").alias("month"), "product_type", "ventes").orderBy("month", "product_type")
+
+
 def _category_sum(category: str):
     return F.sum(F.when(F.col("product_type") == category, F.col("amount")).otherwise(F.lit(0)))
 

@@ -208,6 +208,10 @@ DAILY_CATEGORY_REVENUE_SQL = f"""SELECT {_DAY} AS date, product_type, sum({_AMOU
 FROM retail_transactions t JOIN product_nomenclature p ON t.prod_id = p.product_id
 WHERE {_IN_RANGE} GROUP BY 1, 2 ORDER BY 1, 2"""
 
+MONTHLY_CATEGORY_REVENUE_SQL = f"""SELECT date_trunc('month', {_DAY})::DATE AS month, product_type, sum({_AMOUNT}) AS ventes
+FROM retail_transactions t JOIN product_nomenclature p ON t.prod_id = p.product_id
+WHERE {_IN_RANGE} GROUP BY 1, 2 ORDER BY 1, 2"""
+
 LINES_IN_RANGE_SQL = f"SELECT * FROM retail_transactions WHERE {_IN_RANGE}"
 
 LINES_WITH_PRODUCTS_SQL = f"""SELECT tx_id, date, client_id, prod_id, prod_price, prod_qty, product_type, {_AMOUNT} AS amount

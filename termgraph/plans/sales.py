@@ -46,6 +46,11 @@ def daily_category_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales.daily_category_sales(*_inputs(spark, folder))
 
 
+def monthly_category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per month and product type over 2019."""
+    return sales.monthly_category_sales(*_inputs(spark, folder))
+
+
 def lines_in_range(spark: SparkSession, folder: str) -> DataFrame:
     """Sales lines of 2019, unchanged."""
     return sales.date_range_filter(_inputs(spark, folder)[0])
