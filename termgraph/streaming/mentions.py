@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from termgraph.operators import match, records
 from termgraph.sources.tables import PUBMED, PUBMED_SCHEMA, TRIAL, TRIALS_SCHEMA, publications
-from termgraph.streaming.updates import batch_writer, current_totals
+from termgraph.streaming.updates import DEFAULT_SNAPSHOT_EVERY, batch_writer, current_totals
+
+EDGE_KEYS, EDGE_VALUES = ["drug", "journal"], ["n_trial", "n_pubmed"]
 
 
 def publication_stream(spark: SparkSession, trials_dir: str, pubmed_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
@@ -57,6 +59,7 @@ def stream_edge_counts(
     table_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int = 8,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> None:
     """Keep per-(drug, journal) trial and pubmed mention counts current as files arrive."""
     pubs = publication_stream(spark, trials_dir, pubmed_dir, max_files_per_trigger)
@@ -68,7 +71,7 @@ def stream_edge_counts(
     q = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(batch_writer(table_path))
+        .foreachBatch(batch_writer(table_path, EDGE_KEYS, EDGE_VALUES, snapshot_every))
         .trigger(availableNow=True)
         .start()
     )
@@ -77,4 +80,4 @@ def stream_edge_counts(
 
 def edge_count_table(spark: SparkSession, table_path: str) -> DataFrame:
     """Current per-edge counts written by ``stream_edge_counts``."""
-    return current_totals(spark, table_path, ["drug", "journal"], ["n_trial", "n_pubmed"])
+    return current_totals(spark, table_path, EDGE_KEYS, EDGE_VALUES)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termgraph.functions.money import line_amount, utc_day, utc_day_between
 from termgraph.operators.sales import SALES_END, SALES_START
-from termgraph.streaming.updates import batch_writer, current_totals
+from termgraph.streaming.updates import DEFAULT_SNAPSHOT_EVERY, batch_writer, current_totals
 
 
 def stream_daily_sales(
@@ -24,6 +24,7 @@ def stream_daily_sales(
     checkpoint_path: str,
     start: dt.date | str = SALES_START,
     end: dt.date | str = SALES_END,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> None:
     """Fold every available line of the streaming ``lines`` into per-day totals, then stop."""
     kept = lines.where(utc_day_between(lines, start, end)).select(utc_day(lines).alias("date"), line_amount().alias("amount"))
@@ -31,7 +32,7 @@ def stream_daily_sales(
     q = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(batch_writer(table_path))
+        .foreachBatch(batch_writer(table_path, ["date"], ["ventes"], snapshot_every))
         .trigger(availableNow=True)
         .start()
     )

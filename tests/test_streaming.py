@@ -23,7 +23,7 @@ def test_incremental_mentions_and_edges_survive_restarts(spark, tmp_dir):
         _arrive(trials, t_dir, cond)
         _arrive(pubmed, p_dir, cond)
         stream_jobs.stream_mentions(spark, drugs, t_dir, p_dir, f"{tmp_dir}/m", f"{tmp_dir}/mck", 1)
-        stream_jobs.stream_edge_counts(spark, drugs, t_dir, p_dir, f"{tmp_dir}/e", f"{tmp_dir}/eck", 1)
+        stream_jobs.stream_edge_counts(spark, drugs, t_dir, p_dir, f"{tmp_dir}/e", f"{tmp_dir}/eck", 1, snapshot_every=2)
     stream_jobs.stream_mentions(spark, drugs, t_dir, p_dir, f"{tmp_dir}/m", f"{tmp_dir}/mck", 1)
     got = collections.Counter(tuple(r) for r in spark.read.parquet(f"{tmp_dir}/m").select(*match.MENTION_COLUMNS).collect())
     assert got == collections.Counter(fx.mentions())
@@ -37,6 +37,9 @@ def test_streaming_daily_sales_equals_batch(spark, tmp_dir):
     for cond in (F.col("recorded_at") < F.lit("2019-06-02"), F.col("recorded_at") >= F.lit("2019-06-02")):
         lines.where(cond).write.mode("append").parquet(f"{tmp_dir}/in")
         stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_dir}/in")
-        stream_sales.stream_daily_sales(spark, stream, f"{tmp_dir}/totals", f"{tmp_dir}/ck")
+        stream_sales.stream_daily_sales(spark, stream, f"{tmp_dir}/totals", f"{tmp_dir}/ck", snapshot_every=3)
+    import os
+
+    assert os.path.isdir(f"{tmp_dir}/totals/snapshots")
     got = [tuple(r) for r in stream_sales.daily_sales_table(spark, f"{tmp_dir}/totals").collect()]
     assert got == [tuple(r) for r in sales.daily_sales(lines).collect()]
