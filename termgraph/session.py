@@ -38,13 +38,10 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster this setting points at storage every executor can reach. Only when it is
     unset (a local session, as in tests) is a fresh local folder created and registered.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="termgraph-"))
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="termgraph-")
-        spark.sparkContext.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
     return base.rstrip("/")
 
 

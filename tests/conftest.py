@@ -10,10 +10,8 @@ from termgraph.session import build_session
 def spark():
     s = build_session("termgraph-tests", master="local[4]", shuffle_partitions=4)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        base = tempfile.mkdtemp(prefix="termgraph-tests-")
-        s.sparkContext.setCheckpointDir(base)
-        s.conf.set("spark.checkpoint.dir", base)
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="termgraph-tests-"))
     yield s
 
 
