@@ -238,13 +238,13 @@ SELECT journal, count(*) AS n_publications, sum(hit)::BIGINT AS n_mentioning, su
 FROM j GROUP BY journal"""
 
 
-def _graph_sql(source: str) -> str:
+def _graph_sql(source: str, order: str = "source_file, line_no") -> str:
     return f"""WITH {MENTIONS_CTE},
 src AS ({source}),
 e AS (
   SELECT drug, journal,
-         coalesce(list({{'title': title, 'date': date}} ORDER BY source_file, line_no) FILTER (WHERE kind = 'trial'), []) AS trial,
-         coalesce(list({{'title': title, 'date': date}} ORDER BY source_file, line_no) FILTER (WHERE kind = 'pubmed'), []) AS pubmed
+         coalesce(list({{'title': title, 'date': date}} ORDER BY {order}) FILTER (WHERE kind = 'trial'), []) AS trial,
+         coalesce(list({{'title': title, 'date': date}} ORDER BY {order}) FILTER (WHERE kind = 'pubmed'), []) AS pubmed
   FROM src GROUP BY drug, journal)
 SELECT drug, map_from_entries(list({{'key': journal, 'value': {{'trial': trial, 'pubmed': pubmed}}}} ORDER BY journal)) AS journals
 FROM e GROUP BY drug"""
@@ -252,6 +252,11 @@ FROM e GROUP BY drug"""
 
 GRAPH_SQL = _graph_sql("SELECT * FROM keyed")
 
+# Rebuilt from normalized tables: repeats kept once, records ordered by date then title.
+TABLES_GRAPH_SQL = _graph_sql(
+    "SELECT DISTINCT atccode, drug, kind, id, title, journal, date FROM keyed", "date NULLS FIRST, title NULLS FIRST"
+)
+
 CLEAN_GRAPH_SQL = _graph_sql(
     f"SELECT * FROM (SELECT * REPLACE ({_clean('journal')} AS journal) FROM mentions) WHERE journal IS NOT NULL"
 )
