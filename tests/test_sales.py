@@ -89,3 +89,17 @@ def test_range_filter_reaches_the_scan(spark, tmp_dir, capsys):
     sales.daily_sales(spark.read.parquet(f"{tmp_dir}/lines")).explain()
     plan = capsys.readouterr().out
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date," in plan
+
+
+def test_days_are_utc_whatever_the_session_time_zone(spark):
+    lines = _lines(spark)
+    utc = [tuple(r) for r in sales.daily_sales(lines).collect()]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = [tuple(r) for r in sales.daily_sales(_lines(spark)).collect()]
+        kept = {r.tx_id for r in sales.date_range_filter(_lines(spark)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == utc
+    assert kept == {1, 2, 5, 6, 7, 8, 9, 10}
