@@ -43,18 +43,19 @@ def first_form_name(c: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
     return expr.otherwise(F.lit("none"))
 
 
-def normalize_date(c: Column, forms: Sequence[str] = DATE_FORMS, on_error: str = "raise") -> Column:
+def normalize_date(c: Column, forms: Sequence[str] = DATE_FORMS, on_error: str = "raise", raw: Column | None = None) -> Column:
     """Parse mixed textual dates to DATE.
 
     Blank text gives null. Text that fits no form fails the job when ``on_error='raise'``
-    (the default) and gives null when ``on_error='null'``.
+    (the default) and gives null when ``on_error='null'``. ``raw``, when given, is the text
+    quoted in the failure message (``c`` may be an already trimmed copy of it).
     """
     if on_error not in ("raise", "null"):
         raise ValueError("on_error must be 'raise' or 'null'")
     parsed = parse_first_form(c, forms)
     if on_error == "null":
         return F.when(is_blank(c), F.lit(None).cast("date")).otherwise(parsed)
-    failure = F.raise_error(F.concat(F.lit("unparseable date: '"), c, F.lit("'")))
+    failure = F.raise_error(F.concat(F.lit("unparseable date: '"), raw if raw is not None else c, F.lit("'")))
     return (
         F.when(is_blank(c), F.lit(None).cast("date"))
         .when(parsed.isNull(), failure.cast("date"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from termgraph.functions.dates import DATE_FORMS, normalize_date
+from termgraph.functions.dates import DATE_FORMS, normalize_date, trimmed
 from termgraph.functions.text import empty_to_null
 
 
@@ -83,11 +83,14 @@ def as_publications(
     is normalized; source_file and line_no carry file order. A small batch export is first
     spread over the cluster's cores, so parsing and matching do not run in one task per file.
     """
-    return spread(export).select(
+    # The date text is trimmed once in its own projection; the planner keeps it there rather
+    # than repeating the trim inside every parse attempt.
+    staged = spread(export).withColumn("_date_text", trimmed(F.col("date")))
+    return staged.select(
         F.lit(kind).alias("kind"),
         empty_to_null(F.col("id")).alias("id"),
         empty_to_null(F.col(title_column)).alias("title"),
-        normalize_date(F.col("date"), forms, on_bad_date).alias("date"),
+        normalize_date(F.col("_date_text"), forms, on_bad_date, raw=F.col("date")).alias("date"),
         empty_to_null(F.col("journal")).alias("journal"),
         F.col("source_file"),
         F.col("line_no"),
