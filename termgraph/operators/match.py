@@ -131,8 +131,8 @@ def _blocked_by_shuffle(
     """Blocked join for dictionaries too large to broadcast.
 
     Only narrow rows are shuffled: (file position, gram) pairs, deduplicated so that copies of
-    one record (same kind, source_file and line_no) are probed once, and the dictionary keys
-    with a per-row id. Candidates then join back to the publications on file position, where
+    one record (same kind, source_file and line_no) are probed once, and the dictionary keys;
+    each dictionary row, repeated ones included, gives its own candidate. Candidates then join back to the publications on file position, where
     each copy of a record meets each candidate once, and ``contains`` confirms the match.
 
     Distinct keys are far fewer than terms (they are at most ``k`` characters long). When their
@@ -145,8 +145,7 @@ def _blocked_by_shuffle(
     if distinct_keys.count() <= max_broadcast_keys:
         grams = grams.join(F.broadcast(distinct_keys), "_gram", "left_semi")
     grams = grams.distinct()
-    ids = keys.withColumn("_term_id", F.monotonically_increasing_id())
-    candidates = grams.join(ids, "_gram", "inner").select(*pos, "_term_id", "atccode", "drug", "_term")
+    candidates = grams.join(keys, "_gram", "inner").select(*pos, "atccode", "drug", "_term")
     joined = titled.join(candidates, pos, "inner")
     return _finish(joined, pub_columns)
 
