@@ -51,15 +51,19 @@ def build_link_graph(drugs: DataFrame, pubs: DataFrame, clean_journals: bool = F
     return m.transform(records.link_graph_from_mentions)
 
 
-def _read_inputs(spark: SparkSession, drugs_path: str, trials_path: str, pubmed_path: str, input_format: str):
+def _read_inputs(
+    spark: SparkSession, drugs_path: str, trials_path: str, pubmed_path: str, input_format: str, on_bad_date: str = "raise"
+):
     if input_format == "parquet":
         drugs = read_drugs(spark, drugs_path)
-        pubs = publications(read_trials(spark, trials_path), read_pubmed(spark, pubmed_path))
+        pubs = publications(read_trials(spark, trials_path), read_pubmed(spark, pubmed_path), on_bad_date=on_bad_date)
         return drugs, pubs
     if input_format == "csv":
         drugs = csv_source.read_csv_export(spark, drugs_path, ["atccode", "drug"], date_column=None)
-        trials = csv_source.read_csv_export(spark, trials_path, TRIAL_CSV_COLUMNS, names=["title", "date", "journal"], with_position=True)
-        pubmed = csv_source.read_csv_export(spark, pubmed_path, PUBMED_CSV_COLUMNS, with_position=True)
+        trials = csv_source.read_csv_export(
+            spark, trials_path, TRIAL_CSV_COLUMNS, names=["title", "date", "journal"], on_bad_date=on_bad_date, with_position=True
+        )
+        pubmed = csv_source.read_csv_export(spark, pubmed_path, PUBMED_CSV_COLUMNS, on_bad_date=on_bad_date, with_position=True)
         cols = ["id", "title", "date", "journal", "source_file", "line_no"]
         pubs = trials.select(F.lit(TRIAL).alias("kind"), *cols).unionByName(pubmed.select(F.lit(PUBMED).alias("kind"), *cols))
         return drugs, pubs
@@ -74,9 +78,13 @@ def link_graph_job(
     out_path: str,
     input_format: str = "parquet",
     clean_journals: bool = False,
+    on_bad_date: str = "raise",
 ) -> None:
-    """Read the inputs, build the graph and write it as JSON lines to ``out_path``."""
-    drugs, pubs = _read_inputs(spark, drugs_path, trials_path, pubmed_path, input_format)
+    """Read the inputs, build the graph and write it as JSON lines to ``out_path``.
+
+    A date that fits no known form fails the job unless ``on_bad_date='null'``.
+    """
+    drugs, pubs = _read_inputs(spark, drugs_path, trials_path, pubmed_path, input_format, on_bad_date)
     seen = Observation("link_graph")
     graph = build_link_graph(drugs, pubs, clean_journals).observe(seen, F.count(F.lit(1)).alias("drugs"))
     graph_json.write_graph_json(graph, out_path)
@@ -167,9 +175,10 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--out", required=True)
     ap.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     ap.add_argument("--clean-journals", action="store_true")
+    ap.add_argument("--on-bad-date", default="raise", choices=["raise", "null"], help="fail on an unparseable date, or keep it as null")
     args = ap.parse_args(argv)
     spark = build_session("termgraph-link-graph")
-    link_graph_job(spark, args.drugs, args.trials, args.pubmed, args.out, args.format, args.clean_journals)
+    link_graph_job(spark, args.drugs, args.trials, args.pubmed, args.out, args.format, args.clean_journals, args.on_bad_date)
     return 0
 
 

@@ -46,3 +46,19 @@ def test_sales_job(spark, tmp_dir):
 def test_unknown_job_prints_usage(capsys):
     assert main(["nope"]) == 2
     assert "Jobs:" in capsys.readouterr().out
+
+
+def test_graph_job_bad_dates_fail_or_become_null(spark, tmp_dir):
+    import pytest
+
+    from termgraph.sources.tables import PUBMED_SCHEMA, TRIALS_SCHEMA
+
+    # Made-up export rows for the test: one date fits no form.
+    spark.createDataFrame([("A1", "ALPHA")], "atccode string, drug string").write.parquet(f"{tmp_dir}/d")
+    spark.createDataFrame([("N1", "alpha study", "31/02/2021", "J", "t.csv", 1, None)], TRIALS_SCHEMA).write.parquet(f"{tmp_dir}/t")
+    spark.createDataFrame([], PUBMED_SCHEMA).write.parquet(f"{tmp_dir}/p")
+    base = ["graph", "--drugs", f"{tmp_dir}/d", "--trials", f"{tmp_dir}/t", "--pubmed", f"{tmp_dir}/p"]
+    with pytest.raises(Exception, match="unparseable date"):
+        main([*base, "--out", f"{tmp_dir}/g1"])
+    assert main([*base, "--out", f"{tmp_dir}/g2", "--on-bad-date", "null"]) == 0
+    assert _as_dict(read_graph_json(spark, f"{tmp_dir}/g2")) == {"ALPHA": {"J": {"trial": [("alpha study", None)], "pubmed": []}}}
