@@ -68,8 +68,3 @@ def normalize_dates(df: DataFrame, column: str = "date", forms: Sequence[str] =
     if column not in df.columns:
         return df
     return df.withColumn(column, normalize_date(F.col(column), forms, on_error))
-
-
-def iso_day(c: Column) -> Column:
-    """Render a DATE as 'YYYY-MM-DD' text."""
-    return F.date_format(c, "yyyy-MM-dd")

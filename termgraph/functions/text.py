@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 # Literal escape debris left by a broken export: a backslash, 'x' and two hex digits.
 ESCAPE_DEBRIS = r"\\x[0-9a-fA-F]{2}"
 
-# Removing one sequence can join its neighbours into a new one ("\x4" + "\x41" + "1");
-# a few passes make the cleaning idempotent on any realistic input.
-_DEBRIS_PASSES = 4
+_DEBRIS_LENGTH = 4
 
 
 def empty_to_null(c: Column) -> Column:
@@ -29,9 +27,13 @@ def clean_name(c: Column) -> Column:
 
     Removes every literal backslash-x-two-hex-digit sequence, replaces each run of white space
     with one space and trims. An empty result is null. Case and accents are kept.
+
+    Removing a sequence can join its neighbours into a new one ("\\x4" + "\\x41" + "1"), so names
+    that hold debris are searched as often as sequences fit into them. Cleaning twice therefore
+    equals cleaning once.
     """
-    out = c
-    for _ in range(_DEBRIS_PASSES):
-        out = F.regexp_replace(out, ESCAPE_DEBRIS, "")
+    passes = F.sequence(F.lit(1), F.greatest(F.floor(F.length(c) / _DEBRIS_LENGTH), F.lit(1)).cast("int"))
+    clean = F.aggregate(passes, c, lambda name, _: F.regexp_replace(name, ESCAPE_DEBRIS, ""))
+    out = F.when(c.rlike(ESCAPE_DEBRIS), clean).otherwise(c)
     out = F.trim(F.regexp_replace(out, r"\s+", " "))
     return F.when(out == "", F.lit(None).cast("string")).otherwise(out)

@@ -88,13 +88,11 @@ def outer_combine(trial_lists: DataFrame, pubmed_lists: DataFrame, records: str
 def nest_graph(edge_rows: DataFrame) -> DataFrame:
     """Fold edges into one row per drug: a journal -> {trial, pubmed} map in journal order.
 
-    Edges are range-partitioned by drug, which the per-drug aggregation reuses, and each
-    partition is then sorted: drugs come out in key order across partitions (and written
-    files) without a separate sort of the finished graph.
+    Each partition, and so each written file, has its drugs in key order. There is no order
+    across files, which would need a sampled second run over all record lists.
     """
     entry = F.struct(F.col("journal").alias("key"), F.struct("trial", "pubmed").alias("value"))
-    by_drug = edge_rows.repartitionByRange("drug")
-    nested = by_drug.groupBy("drug").agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("journals"))
+    nested = edge_rows.groupBy("drug").agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("journals"))
     return nested.sortWithinPartitions("drug")
 
 
@@ -131,17 +129,6 @@ def edge_kind_summary(counts: DataFrame) -> DataFrame:
     )
 
 
-def graph_edge_counts(graph: DataFrame) -> DataFrame:
-    """Edge counts read off a nested graph: list lengths per (drug, journal)."""
-    e = graph.select("drug", F.explode("journals").alias("journal", "payload"))
-    return e.select(
-        "drug",
-        "journal",
-        F.size("payload.trial").cast("bigint").alias("n_trial"),
-        F.size("payload.pubmed").cast("bigint").alias("n_pubmed"),
-    )
-
-
 def graph_journal_keys(graph: DataFrame) -> DataFrame:
     """Every (drug, journal) key pair of a graph, one row per edge."""
     return graph.select("drug", F.explode(F.map_keys("journals")).alias("journal"))

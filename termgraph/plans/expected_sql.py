@@ -191,12 +191,14 @@ _AMOUNT = "prod_price * prod_qty"
 DAILY_REVENUE_SQL = f"""SELECT {_DAY} AS date, sum({_AMOUNT}) AS ventes FROM retail_transactions
 WHERE {_IN_RANGE} GROUP BY 1 ORDER BY 1"""
 
-CLIENT_CATEGORY_REVENUE_SQL = f"""SELECT client_id, sum(ventes_meubles) AS ventes_meubles, sum(ventes_deco) AS ventes_deco FROM (
-    SELECT client_id,
-           sum(CASE WHEN product_type = 'MEUBLE' THEN {_AMOUNT} ELSE 0 END) AS ventes_meubles,
-           sum(CASE WHEN product_type = 'DECO' THEN {_AMOUNT} ELSE 0 END) AS ventes_deco
-    FROM retail_transactions t JOIN product_nomenclature p ON t.prod_id = p.product_id
-    WHERE {_IN_RANGE} GROUP BY client_id, product_type) GROUP BY client_id"""
+CLIENT_CATEGORY_REVENUE_SQL = f"""WITH sold AS (
+    FROM retail_transactions SEMI JOIN product_nomenclature ON prod_id = product_id
+    SELECT client_id, prod_id, {_AMOUNT} AS amount WHERE {_IN_RANGE}),
+listed AS (SELECT product_id, product_type = 'MEUBLE' AS furniture, product_type = 'DECO' AS decoration FROM product_nomenclature)
+SELECT client_id,
+       sum(if(furniture, amount, 0)) AS ventes_meubles,
+       sum(if(decoration, amount, 0)) AS ventes_deco
+FROM sold JOIN listed ON prod_id = product_id GROUP BY ALL"""
 
 CLIENT_TYPE_REVENUE_SQL = f"""SELECT client_id, product_type,
        sum(CASE WHEN product_type = 'MEUBLE' THEN {_AMOUNT} ELSE 0 END) AS ventes_meubles,

@@ -26,10 +26,10 @@ DRUGS = [
 ]
 
 TRIALS = [
-    ("NCT1", "Use of Alphazol in kids", "1 January 2020", "J One", "trials/a.csv", 1, TS),
-    ("NCT2", "Phase 2 alphazol trial", "01/01/2020", "J One", "trials/a.csv", 2, TS),
-    ("NCT3", "Feasibility of ALPHAZOL", "2020-01-01", "J One", "trials/a.csv", 3, TS),
-    ("NCT4", "Betamix and alphazol, alphazol again", "25/05/2020", None, "trials/a.csv", 4, TS),
+    ("NCT1", "Sleep after Alphazol: a diary", "9 June 2021", "J One", "trials/a.csv", 1, TS),
+    ("NCT2", "Does alphazol taste bitter?", "06/09/2021", "J One", "trials/a.csv", 2, TS),
+    ("NCT3", "ALPHAZOL (tablet or syrup)", "2021-06-09", "J One", "trials/a.csv", 3, TS),
+    ("NCT4", "Alphazol with betamix; alphazol without", "17/11/2021", None, "trials/a.csv", 4, TS),
     ("NCT5", None, "2020-02-02", "J Two", "trials/a.csv", 5, TS),
     ("", "  ", "", "J Two", "trials/b.csv", 1, TS),
     ("NCT7", "éther of the olive   grove", " 2019-12-31 ", "J Two", "trials/b.csv", 2, TS),
