@@ -17,7 +17,8 @@ Two strategies compute the same multiset:
     the publications are never shuffled. Above that, the distinct keys (far fewer than terms)
     are broadcast to drop grams that begin no term, the remaining narrow (file position, gram)
     rows are joined to the terms by shuffle, and the publications are joined back on their file
-    position.
+    position. Streams, and tables without file positions, take the keys in broadcasts of at most
+    that many rows instead. The result is the same either way.
 
 ``broadcast``
     A nested-loop join of every publication against the broadcast dictionary, confirmed by
@@ -27,17 +28,21 @@ Two strategies compute the same multiset:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import functools
+from collections.abc import Callable, Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termgraph.sources.tables import PUBLICATION_COLUMNS, spread
+from termgraph.sources.tables import PUBLICATION_COLUMNS
 
 MENTION_COLUMNS = ["atccode", "drug", *PUBLICATION_COLUMNS]
 
+#: Tells publications apart.
+POSITION = ["kind", "source_file", "line_no"]
+
 DEFAULT_BLOCK = 3
 DEFAULT_MAX_BROADCAST_TERMS = 200_000
 
@@ -112,7 +117,7 @@ def mention_join(
     n_terms = terms.count()
     small = n_terms <= max_broadcast_terms
     pub_columns = list(pubs.columns)
-    titled = spread(_titled(pubs))
+    titled = _titled(pubs)
     if strategy == "broadcast" and small:
         joined = titled.join(F.broadcast(terms), F.col("_title").contains(F.col("_term")), "inner")
         return _finish(joined, pub_columns)
@@ -122,7 +127,20 @@ def mention_join(
         exploded = titled.withColumn("_gram", F.explode(title_keys))
         joined = exploded.join(F.broadcast(keys), "_gram", "inner")
         return _finish(joined, pub_columns)
-    return _blocked_by_shuffle(titled, keys, title_keys, pub_columns, max_broadcast_keys)
+    if not pubs.isStreaming and set(POSITION) <= set(pub_columns):
+        return _blocked_by_shuffle(titled, keys, title_keys, pub_columns, max_broadcast_keys)
+    exploded = titled.withColumn("_gram", F.explode(title_keys))
+    return _finish(_union(exploded.join(F.broadcast(part), "_gram", "inner") for part in _slices(keys, n_terms, max_broadcast_terms)), pub_columns)
+
+
+def _slices(df: DataFrame, rows: int, most: int) -> list[DataFrame]:
+    """``df`` cut by a hash of its rows into slices of about ``most`` rows."""
+    n = max(1, -(-rows // max(1, most)))
+    return [df.where(F.pmod(F.xxhash64(*df.columns), F.lit(n)) == i) for i in range(n)]
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def _blocked_by_shuffle(
@@ -139,7 +157,7 @@ def _blocked_by_shuffle(
     count is within ``max_broadcast_keys`` they are broadcast and the grams are semi-joined to
     them before the shuffle, so only grams that begin some term leave their task.
     """
-    pos = ["kind", "source_file", "line_no"]
+    pos = POSITION
     grams = titled.select(*pos, F.explode(title_keys).alias("_gram"))
     distinct_keys = keys.select("_gram").distinct()
     if distinct_keys.count() <= max_broadcast_keys:
@@ -158,24 +176,11 @@ def theta_join(
 ) -> DataFrame:
     """Inner join on any predicate over the combined row; a null predicate counts as false.
 
-    The predicate has no equi-join key, so every pair is tested. ``small`` is broadcast after
-    its row count is checked; a larger ``small`` side is spread round-robin over as many
-    partitions as it needs for each to hold at most ``max_small_rows`` rows, and each partition
-    is broadcast in turn against ``large``, so no broadcast exceeds the bound and every row of
-    ``small`` is in exactly one slice.
+    For predicates without an equality or another way to candidates: every pair is tested, against
+    broadcasts of at most ``max_small_rows`` rows of ``small``. Where candidate pairs are at hand,
+    filter those instead, as ``plans.mentions.dated_mentions`` does.
     """
-    n = small.count()
-    large = spread(large)
-    if n <= max_small_rows:
-        return large.join(F.broadcast(small), condition, "inner")
-    slices = -(-n // max_small_rows)
-    sliced = small.repartition(slices).withColumn("_slice", F.spark_partition_id())
-    out = None
-    for i in range(slices):
-        part = sliced.where(F.col("_slice") == i).drop("_slice")
-        j = large.join(F.broadcast(part), condition, "inner")
-        out = j if out is None else out.unionByName(j)
-    return out
+    return _union(large.join(F.broadcast(part), condition, "inner") for part in _slices(small, small.count(), max_small_rows))
 
 
 def with_lower(df: DataFrame, column: str, name: str) -> DataFrame:
@@ -200,69 +205,35 @@ def dated_mention_condition(since: str = "2020-01-01", title_lower: str = "_titl
     )
 
 
-def theta_join_udf(
-    small: DataFrame,
-    large: DataFrame,
-    predicate: Callable[[pd.DataFrame], pd.Series],
-    max_small_rows: int = DEFAULT_MAX_BROADCAST_TERMS,
-    pairs_per_batch: int = 200_000,
-) -> DataFrame:
-    """Inner join whose predicate is opaque user code.
+def where_udf(pairs: DataFrame, predicate: Callable[[pd.DataFrame], pd.Series]) -> DataFrame:
+    """Candidate pairs for which user code holds; null counts as false.
 
-    ``predicate`` receives a pandas DataFrame of combined rows (the columns of both sides) and
-    returns a boolean Series; null counts as false. Each task of ``large`` pairs its Arrow
-    batches with the broadcast ``small`` side in chunks of at most ``pairs_per_batch`` pairs, so
-    no pair is materialized as a Spark row unless it passes. ``small`` is size-checked before it
-    is broadcast.
+    ``predicate`` receives a pandas DataFrame of combined rows and returns a boolean Series. It runs
+    on Arrow batches, on the pairs' own partitions.
     """
-    n = small.count()
-    if n > max_small_rows:
-        raise ValueError(f"the broadcast side has {n} rows, above the bound of {max_small_rows}")
-    spark = large.sparkSession
-    small_pdf = small.toPandas()
-    shared = spark.sparkContext.broadcast(small_pdf)
-    out_schema = StructType(list(large.schema.fields) + list(small.schema.fields))
-    small_cols = list(small.columns)
-    large_cols = list(large.columns)
-    rows_per_chunk = max(1, pairs_per_batch // max(1, n))
 
     def run(batches):
-        right = shared.value
-        for left in batches:
-            for start in range(0, len(left), rows_per_chunk):
-                chunk = left.iloc[start : start + rows_per_chunk]
-                pairs = chunk.merge(right, how="cross")
-                if pairs.empty:
-                    continue
-                keep = predicate(pairs).astype("boolean").fillna(False).to_numpy(dtype=bool)
-                if keep.any():
-                    yield pairs.loc[keep, large_cols + small_cols]
+        for batch in batches:
+            yield batch[predicate(batch).astype("boolean").fillna(False).to_numpy(dtype=bool)]
 
-    return spread(large).mapInPandas(run, out_schema)
+    return pairs.mapInPandas(run, pairs.schema)
 
 
 def dated_mention_predicate(since: str = "2020-01-01") -> Callable[[pd.DataFrame], pd.Series]:
-    """The dated-mention test as user code over combined pandas rows.
+    """The dated-mention test as user code over combined pandas rows; null inputs give null.
 
-    Null inputs give null; the substring test runs only on rows that pass the cheap checks,
-    with each distinct title and term lower-cased once per batch.
+    Each distinct title and term is lower-cased once per batch.
     """
     since_day = pd.Timestamp(since).date()
 
     def predicate(rows: pd.DataFrame) -> pd.Series:
-        title, drug, day = rows["title"], rows["drug"], rows["date"]
-        known = title.notna() & drug.notna() & day.notna()
-        out = pd.Series(pd.NA, index=rows.index, dtype="boolean")
-        out[known & (drug == "")] = False
-        cand = known & (drug != "")
-        out[cand] = False
-        dated = cand.copy()
-        dated[cand] = [d >= since_day for d in day[cand]]
-        titles, terms = title[dated], drug[dated]
-        lower_title = {t: t.lower() for t in titles.unique()}
-        lower_term = {d: d.lower() for d in terms.unique()}
-        out[dated] = [lower_term[d] in lower_title[t] for t, d in zip(titles, terms)]
-        return out
+        lower = {text: text.lower() for name in ("title", "drug") for text in rows[name].dropna().unique()}
+        known = rows[["title", "drug", "date"]].notna().all(axis=1)
+        found = [
+            (drug != "" and day >= since_day and lower[drug] in lower[title]) if k else None
+            for k, title, drug, day in zip(known, rows["title"], rows["drug"], rows["date"])
+        ]
+        return pd.Series(found, index=rows.index, dtype="boolean")
 
     return predicate
 
@@ -271,7 +242,7 @@ __all__ = [
     "MENTION_COLUMNS",
     "mention_join",
     "theta_join",
-    "theta_join_udf",
+    "where_udf",
     "dated_mention_condition",
     "dated_mention_predicate",
 ]

@@ -68,6 +68,16 @@ def _per_product(lines: DataFrame, products: DataFrame, keys: list) -> DataFrame
     return partial.join(p, partial["prod_id"] == p["product_id"], "inner").select(*keys, "product_type", "amount")
 
 
+def _with_type(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Client, product type and amount of each line with a known product.
+
+    Few lines share a client and a product, so summing them before the join would only add a
+    shuffle. A popular product is a skewed join key, which adaptive execution splits.
+    """
+    sold = lines.where(F.col("prod_id").isNotNull()).select("client_id", "prod_id", line_amount().alias("amount"))
+    return sold.join(products.select("product_id", "product_type"), F.col("prod_id") == F.col("product_id"))
+
+
 def daily_category_sales(
     lines: DataFrame, products: DataFrame, start: dt.date | str = SALES_START, end: dt.date | str = SALES_END
 ) -> DataFrame:
@@ -100,7 +110,7 @@ def client_type_sales(
     categories: tuple[str, str] = (FURNITURE, DECORATION),
 ) -> DataFrame:
     """Per (client, product type): the conditional furniture and decoration sums."""
-    j = _per_product(date_range_filter(lines, start, end), products, ["client_id"])
+    j = _with_type(date_range_filter(lines, start, end), products)
     a, b = categories
     return j.groupBy("client_id", "product_type").agg(
         _category_sum(a).cast(LINE_SUM).alias("ventes_meubles"), _category_sum(b).cast(LINE_SUM).alias("ventes_deco")
@@ -120,7 +130,7 @@ def client_category_sales(
     sums: a client with only other categories gets 0 and 0, and a value is null only when all
     of the client's joined lines are of that category with a null amount.
     """
-    j = _per_product(date_range_filter(lines, start, end), products, ["client_id"])
+    j = _with_type(date_range_filter(lines, start, end), products)
     a, b = categories
     return j.groupBy("client_id").agg(
         _category_sum(a).cast("decimal(38,2)").alias("ventes_meubles"),

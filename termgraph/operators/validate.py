@@ -60,9 +60,9 @@ def validate_drugs(drugs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.when(F.col("atccode") != "", F.col("atccode"))).alias("n_codes"),
     )
-    folded = per_value.where(F.col("drug").isNotNull()).select(F.lower(F.trim(F.col("drug"))).alias("_fold"))
+    folded = per_value.where(F.col("drug").isNotNull()).select(F.lower(trimmed(F.col("drug"))).alias("_fold"))
     shared = folded.groupBy("_fold").agg(F.count(F.lit(1)).alias("_variants")).where(F.col("_variants") > 1)
-    with_fold = per_value.withColumn("_fold", F.lower(F.trim(F.col("drug"))))
+    with_fold = per_value.withColumn("_fold", F.lower(trimmed(F.col("drug"))))
     joined = with_fold.join(shared, "_fold", "left")
     d = F.col("drug")
     problems = _reasons(

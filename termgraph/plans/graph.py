@@ -31,6 +31,7 @@ from termgraph.sources.tables import (
     read_pubmed,
     read_trials,
     table_path,
+    with_all_dates,
 )
 
 log = logging.getLogger(__name__)
@@ -85,6 +86,7 @@ def link_graph_job(
     A date that fits no known form fails the job unless ``on_bad_date='null'``.
     """
     drugs, pubs = _read_inputs(spark, drugs_path, trials_path, pubmed_path, input_format, on_bad_date)
+    pubs = with_all_dates(pubs)
     seen = Observation("link_graph")
     graph = build_link_graph(drugs, pubs, clean_journals).observe(seen, F.count(F.lit(1)).alias("drugs"))
     graph_json.write_graph_json(graph, out_path)

@@ -15,6 +15,7 @@ from termgraph.sources.tables import (
     read_pubmed,
     read_trials,
     table_path,
+    with_all_dates,
 )
 
 
@@ -26,9 +27,19 @@ def raw_exports(spark: SparkSession, folder: str) -> DataFrame:
     return t.select(F.lit(TRIAL).alias("kind"), *cols).unionByName(p.select(F.lit(PUBMED).alias("kind"), *cols))
 
 
-def mentions(spark: SparkSession, folder: str, strategy: str = "blocked", max_broadcast_terms: int = match.DEFAULT_MAX_BROADCAST_TERMS) -> DataFrame:
-    """The mentions table of a folder of exports."""
+def mentions(
+    spark: SparkSession,
+    folder: str,
+    strategy: str = "blocked",
+    max_broadcast_terms: int = match.DEFAULT_MAX_BROADCAST_TERMS,
+    check_dates: bool = False,
+) -> DataFrame:
+    """The mentions table of a folder of exports.
+
+    With ``check_dates`` an unparseable date fails the job on any row, mentioned or not.
+    """
     drugs, pubs = load_inputs(spark, folder)
+    pubs = with_all_dates(pubs) if check_dates else pubs
     return match.mention_join(drugs, pubs, strategy=strategy, max_broadcast_terms=max_broadcast_terms)
 
 
@@ -50,7 +61,7 @@ def mentions_nested_loop(spark: SparkSession, folder: str) -> DataFrame:
 
 def mentions_default(spark: SparkSession, folder: str) -> DataFrame:
     """Mentions by the default plan: title grams hash-joined to the broadcast term keys."""
-    return mentions(spark, folder)
+    return mentions(spark, folder, check_dates=True)
 
 
 def mentions_blocked(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,29 +79,28 @@ def mentions_with_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dated_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicate join of dictionary and publications: mentions dated on or after 2020-01-01."""
-    drugs, pubs = load_inputs(spark, folder)
-    terms = match.with_lower(drugs, "drug", "_term_lc")
-    titles = match.with_lower(pubs, "title", "_title_lc")
-    j = match.theta_join(terms, titles, match.dated_mention_condition("2020-01-01"))
-    return j.select(*match.MENTION_COLUMNS)
+    """Predicate join of dictionary and publications: mentions dated on or after 2020-01-01.
+
+    The predicate asks for a mention among other things, so the mention join gives the candidates
+    and no other pair is formed.
+    """
+    pairs = match.with_lower(match.with_lower(mentions(spark, folder), "drug", "_term_lc"), "title", "_title_lc")
+    return pairs.where(match.dated_mention_condition("2020-01-01")).select(*match.MENTION_COLUMNS)
 
 
 def dated_mentions_udf(spark: SparkSession, folder: str) -> DataFrame:
     """The same predicate join with the predicate given as Python code over combined rows."""
-    drugs, pubs = load_inputs(spark, folder)
-    j = match.theta_join_udf(drugs, pubs, match.dated_mention_predicate("2020-01-01"))
-    return j.select(*match.MENTION_COLUMNS)
+    return match.where_udf(mentions(spark, folder).select(*match.MENTION_COLUMNS), match.dated_mention_predicate("2020-01-01"))
 
 
 def mention_records(spark: SparkSession, folder: str) -> DataFrame:
     """Per (drug, journal, kind): the mentioning publications as records in file order."""
-    return records.collect_records(records.drop_null_keys(mentions(spark, folder)))
+    return records.collect_records(records.drop_null_keys(mentions(spark, folder, check_dates=True)))
 
 
 def drug_first_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Per (drug, kind): first mention date and number of mentions."""
-    return records.first_mentions(mentions(spark, folder))
+    return records.first_mentions(mentions(spark, folder, check_dates=True))
 
 
 def unmentioned_terms(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,14 +77,16 @@ def backfill_mentions(spark: SparkSession, added_drugs: DataFrame, pubs: DataFra
     """Match terms added to the dictionary against all stored publications.
 
     Dictionary rows whose (atccode, drug) already occur in the mentions table were matched
-    before and are skipped, so a rerun appends nothing twice. The new mentions are written to
-    ``staging_path`` first, then appended to the table at ``mentions_path``; the staged rows
+    before and are skipped, so a rerun appends nothing twice; a row that only repeats a matched one
+    counts as matched too. The new rows are saved beside ``staging_path``, as matching reads them
+    more than once. The new mentions are written to ``staging_path`` first, then appended to the table at ``mentions_path``; the staged rows
     are returned.
     """
     existing = spark.read.parquet(mentions_path)
     known = existing.select("atccode", "drug").distinct()
     fresh = added_drugs.join(known, [added_drugs["atccode"].eqNullSafe(known["atccode"]), added_drugs["drug"] == known["drug"]], "left_anti")
-    new = match.mention_join(fresh, pubs).select(*match.MENTION_COLUMNS)
+    save_stage(fresh, f"{staging_path}-terms")
+    new = match.mention_join(load_stage(spark, f"{staging_path}-terms"), pubs).select(*match.MENTION_COLUMNS)
     save_stage(new, staging_path)
     staged = load_stage(spark, staging_path)
     staged.write.mode("append").parquet(mentions_path)

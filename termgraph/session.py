@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -35,11 +36,14 @@ def build_session(app_name: str = "termgraph", master: str | None = None, shuffl
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at storage every executor can reach. Only when it is
-    unset (a local session, as in tests) is a fresh local folder created and registered.
+    On a cluster this setting points at storage every executor can reach, and a session without
+    it is refused: files written to each machine's own disk could not be read back. Only a local
+    session, as in tests, gets a fresh local folder when the setting is unset.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="termgraph-"))
         base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")

@@ -36,6 +36,16 @@ def spread(df: DataFrame) -> DataFrame:
         return df.repartition(target)
     return df
 
+
+def with_all_dates(pubs: DataFrame) -> DataFrame:
+    """``pubs`` with the date of every row evaluated.
+
+    Filters on title or journal move below the date parsing, so a bad date on a row that they drop
+    would go unseen. Watching the latest date makes each row's date needed.
+    """
+    return pubs.observe("publication_dates", F.max("date").alias("latest"))
+
+
 DRUGS_SCHEMA = StructType([StructField("atccode", StringType()), StructField("drug", StringType())])
 
 _EXPORT_TAIL = [

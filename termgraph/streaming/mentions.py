@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgraph.operators import match, records
-from termgraph.sources.tables import PUBMED, PUBMED_SCHEMA, TRIAL, TRIALS_SCHEMA, publications
+from termgraph.sources.tables import PUBMED, PUBMED_SCHEMA, TRIAL, TRIALS_SCHEMA, publications, with_all_dates
 from termgraph.streaming.updates import DEFAULT_SNAPSHOT_EVERY, batch_writer, current_totals
 
 EDGE_KEYS, EDGE_VALUES = ["drug", "journal"], ["n_trial", "n_pubmed"]
@@ -39,7 +39,7 @@ def stream_mentions(
     max_files_per_trigger: int = 8,
 ) -> None:
     """Match every export file not yet processed and append its mentions to ``table_path``."""
-    pubs = publication_stream(spark, trials_dir, pubmed_dir, max_files_per_trigger)
+    pubs = with_all_dates(publication_stream(spark, trials_dir, pubmed_dir, max_files_per_trigger))
     m = match.mention_join(drugs, pubs).select(*match.MENTION_COLUMNS)
     q = (
         m.writeStream.format("parquet")

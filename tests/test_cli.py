@@ -1,7 +1,15 @@
 import os
+import tempfile
+from types import SimpleNamespace
+
+import pytest
 
 from termgraph.__main__ import main
+from termgraph.plans import graph, mentions, staged
+from termgraph.session import shared_dir
 from termgraph.sources.graph_json import read_graph_json
+from termgraph.sources.tables import PUBMED_SCHEMA, TRIALS_SCHEMA
+from termgraph.streaming.mentions import stream_mentions
 
 from . import fixture_rows as fx
 from .test_graph import _as_dict
@@ -49,10 +57,6 @@ def test_unknown_job_prints_usage(capsys):
 
 
 def test_graph_job_bad_dates_fail_or_become_null(spark, tmp_dir):
-    import pytest
-
-    from termgraph.sources.tables import PUBMED_SCHEMA, TRIALS_SCHEMA
-
     # Made-up export rows for the test: one date fits no form.
     spark.createDataFrame([("A1", "ALPHA")], "atccode string, drug string").write.parquet(f"{tmp_dir}/d")
     spark.createDataFrame([("N1", "alpha study", "31/02/2021", "J", "t.csv", 1, None)], TRIALS_SCHEMA).write.parquet(f"{tmp_dir}/t")
@@ -62,3 +66,44 @@ def test_graph_job_bad_dates_fail_or_become_null(spark, tmp_dir):
         main([*base, "--out", f"{tmp_dir}/g1"])
     assert main([*base, "--out", f"{tmp_dir}/g2", "--on-bad-date", "null"]) == 0
     assert _as_dict(read_graph_json(spark, f"{tmp_dir}/g2")) == {"ALPHA": {"J": {"trial": [("alpha study", None)], "pubmed": []}}}
+
+
+@pytest.mark.parametrize("title, journal", [(None, "J"), ("alpha study", None)])
+def test_bad_dates_fail_on_rows_that_later_drop_out(spark, tmp_dir, title, journal):
+    # Made-up export rows: the date fits no form, and the row has no title or no journal.
+    folder = f"{tmp_dir}/in"
+    spark.createDataFrame([("A1", "ALPHA")], "atccode string, drug string").write.parquet(f"{folder}/drugs.parquet")
+    spark.createDataFrame([("N1", title, "31/02/2021", journal, "t.csv", 1, None)], TRIALS_SCHEMA).write.parquet(f"{folder}/clinical_trials.parquet")
+    spark.createDataFrame([], PUBMED_SCHEMA).write.parquet(f"{folder}/pubmed_articles.parquet")
+    jobs = [graph.link_graph, graph.link_graph_clean, staged.link_graph_staged, mentions.mention_records]
+    if title is None:
+        jobs += [mentions.mentions_default, mentions.drug_first_mentions, _stream_mentions]
+    for job in jobs:
+        with pytest.raises(Exception, match="unparseable date"):
+            job(spark, folder).collect()
+
+
+def _stream_mentions(spark, folder):
+    table = tempfile.mkdtemp(prefix="termgraph-test-")
+    drugs = spark.read.parquet(f"{folder}/drugs.parquet")
+    stream_mentions(spark, drugs, f"{folder}/clinical_trials.parquet", f"{folder}/pubmed_articles.parquet", f"{table}/m", f"{table}/ck")
+    return spark.read.parquet(f"{table}/m")
+
+
+def test_staged_mentions_from_csv(spark, tmp_dir):
+    # Made-up export of one row.
+    os.makedirs(f"{tmp_dir}/t")
+    with open(f"{tmp_dir}/t/a.csv", "w", encoding="utf-8") as f:
+        f.write("id,scientific_title,date,journal\nN1,Alpha tea,2021-02-03,J\n")
+    spark.createDataFrame([("A1", "ALPHA")], "atccode string, drug string").write.parquet(f"{tmp_dir}/d")
+    assert main(["staged", "drugs", "--drugs", f"{tmp_dir}/d", "--stage", f"{tmp_dir}/s"]) == 0
+    assert main(["staged", "mentions", "--kind", "trial", "--export", f"{tmp_dir}/t", "--format", "csv", "--stage", f"{tmp_dir}/s"]) == 0
+    row = spark.read.parquet(f"{tmp_dir}/s/trial").first()
+    assert (row.drug, row.journal, row.records[0].title) == ("ALPHA", "J", "Alpha tea")
+
+
+def test_clusters_need_a_shared_folder():
+    conf = SimpleNamespace(get=lambda *_: None)
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="spark://head:7077")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(SimpleNamespace(conf=conf, sparkContext=context))

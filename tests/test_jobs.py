@@ -52,3 +52,9 @@ def test_quarantine_and_accepted_rows_cover_the_input(spark, tmp_dir):
     assert ("pubmed", "pubmed/b.csv", 1) not in reasons
     bad = spark.createDataFrame([("trial", "x", "t", "31/02/2021", "J", "f", 1)], "kind string, id string, title string, date string, journal string, source_file string, line_no long")
     assert [list(r.reasons) for r in validate.split_publications(bad)[1].collect()] == [["bad_date"]]
+
+
+def test_case_variants_ignore_all_white_space(spark):
+    df = spark.createDataFrame([("A", "X"), ("B", "x\t")], "atccode string, drug string")
+    got = {r.drug: r.problems for r in validate.validate_drugs(df).collect()}
+    assert "case_variant" in got["X"] and "case_variant" in got["x\t"]

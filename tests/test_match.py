@@ -73,13 +73,20 @@ def test_theta_join_and_udf_agree(spark):
     want = collections.Counter(m for m in fx.mentions() if m[5] is not None and m[5] >= since)
     terms, titles = match.with_lower(drugs, "drug", "_term_lc"), match.with_lower(pubs, "title", "_title_lc")
     built_in = match.theta_join(terms, titles, match.dated_mention_condition("2020-01-01"))
-    udf = match.theta_join_udf(drugs, pubs, match.dated_mention_predicate("2020-01-01"))
+    udf = match.where_udf(match.mention_join(drugs, pubs), match.dated_mention_predicate("2020-01-01"))
     assert _bag(built_in) == want
     assert _bag(udf) == want
     sliced = match.theta_join(terms, titles, match.dated_mention_condition("2020-01-01"), max_small_rows=3)
     assert _bag(sliced) == want
 
 
+def test_large_dictionaries_need_no_file_positions(spark):
+    drugs, pubs = _pubs(spark)
+    titles = pubs.select("title")
+    want = collections.Counter(tuple(r) for r in match.mention_join(drugs, titles).collect())
+    assert collections.Counter(tuple(r) for r in match.mention_join(drugs, titles, max_broadcast_terms=5).collect()) == want
+
+
 def test_blocked_plan_has_no_nested_loop(spark, capsys):
     drugs, pubs = _pubs(spark)
     match.mention_join(drugs, pubs).explain()

@@ -32,6 +32,17 @@ def test_incremental_mentions_and_edges_survive_restarts(spark, tmp_dir):
     assert {tuple(r) for r in edges.collect()} == {tuple(r) for r in batch.collect()}
 
 
+def test_large_dictionaries_work_in_streams(spark, tmp_dir, monkeypatch):
+    drugs, trials, pubmed = fx.frames(spark)
+    trials.write.parquet(f"{tmp_dir}/t")
+    pubmed.write.parquet(f"{tmp_dir}/p")
+    join = match.mention_join
+    monkeypatch.setattr(match, "mention_join", lambda d, p: join(d, p, max_broadcast_terms=5))
+    stream_jobs.stream_edge_counts(spark, drugs, f"{tmp_dir}/t", f"{tmp_dir}/p", f"{tmp_dir}/e", f"{tmp_dir}/eck")
+    batch = records.edge_counts(join(drugs, publications(trials, pubmed)))
+    assert {tuple(r) for r in stream_jobs.edge_count_table(spark, f"{tmp_dir}/e").collect()} == {tuple(r) for r in batch.collect()}
+
+
 def test_streaming_daily_sales_equals_batch(spark, tmp_dir):
     lines = _lines(spark)
     for cond in (F.col("recorded_at") < F.lit("2019-06-02"), F.col("recorded_at") >= F.lit("2019-06-02")):
