@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgraph.llm.components import connected_components, star_links
@@ -60,14 +60,19 @@ def fingerprints(docs: DataFrame, words_per_shingle: int = 4) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), fingerprint("text").alias("bits"))
 
 
+def _mask(bits: int) -> Column:
+    """A pattern of 64 bits as a signed long."""
+    return F.lit((bits + (1 << 63)) % (1 << 64) - (1 << 63)).cast("long")
+
+
 def _variants(max_distance: int) -> tuple:
     """One key per bit: the bit's number and its segment without that bit."""
     segments = max_distance // 2 + 1  # the least that leaves some segment one difference at most
     edges = [round(i * BITS / segments) for i in range(segments + 1)]
     keys = []
     for low, high in zip(edges, edges[1:]):
-        segment = F.shiftrightunsigned("bits", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-        keys += [F.xxhash64(F.lit(bit), segment.bitwiseAND(F.lit(~(1 << (bit - low))))) for bit in range(low, high)]
+        segment = F.shiftrightunsigned("bits", low).bitwiseAND(_mask((1 << (high - low)) - 1))
+        keys += [F.xxhash64(F.lit(bit), segment.bitwiseAND(_mask(~(1 << (bit - low))))) for bit in range(low, high)]
     return tuple(keys)
 
 
