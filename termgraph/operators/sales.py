@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgraph.functions.money import line_amount, utc_day, utc_day_between
@@ -149,3 +149,20 @@ def orphan_transactions(lines: DataFrame, products: DataFrame) -> DataFrame:
     unmatched = keyed.join(p, keyed["prod_id"] == p["product_id"], "left_anti")
     orphans = unmatched.unionByName(lines.where(F.col("prod_id").isNull()))
     return orphans.groupBy("prod_id").agg(F.count(F.lit(1)).alias("n_lines"), F.sum(line_amount()).alias("ventes"))
+
+
+def client_retention(lines: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: the clients who buy, and their share.
+
+    A purchase is a line of a known client with a positive quantity. Each client is reduced to its
+    months of purchase, combined before the only shuffle by client, so a client with very many
+    lines costs no more than one who bought in every month.
+    """
+    month = F.trunc(utc_day(lines), "month")
+    bought = lines.where(F.col("client_id").isNotNull() & (F.col("prod_qty") > 0)).select("client_id", month.alias("month"))
+    clients = bought.groupBy("client_id").agg(F.min("month").alias("cohort"), F.collect_set("month").alias("months"))
+    active = clients.select("cohort", F.explode("months").alias("month"))
+    since = F.months_between("month", "cohort").cast("int")
+    counts = active.groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("n_clients"))
+    all_clients = F.max("n_clients").over(Window.partitionBy("cohort"))  # every client buys in the first month
+    return counts.withColumn("retention", F.col("n_clients") / all_clients)

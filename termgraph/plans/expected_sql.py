@@ -262,3 +262,20 @@ TABLES_GRAPH_SQL = _graph_sql(
 CLEAN_GRAPH_SQL = _graph_sql(
     f"SELECT * FROM (SELECT * REPLACE ({_clean('journal')} AS journal) FROM mentions) WHERE journal IS NOT NULL"
 )
+
+SYNONYM_MENTIONS_SQL = f"""WITH {PUBLICATIONS_CTE},
+terms AS (SELECT DISTINCT drug FROM drugs WHERE drug <> ''),
+names AS (
+    SELECT drug, drug AS name FROM terms
+    UNION SELECT drug, synonym FROM drug_synonyms SEMI JOIN terms USING (drug) WHERE synonym <> '')
+SELECT drug, kind, source_file, line_no, any_value(id) AS id, any_value(title) AS title, any_value(date) AS date,
+       any_value(journal) AS journal, list_sort(list(DISTINCT name)) AS names
+FROM names JOIN publications ON contains(lower(title), lower(name)) GROUP BY drug, kind, source_file, line_no"""
+
+CLIENT_RETENTION_SQL = f"""WITH bought AS (
+    SELECT DISTINCT client_id, date_trunc('month', {_DAY})::DATE AS month FROM retail_transactions
+    WHERE client_id IS NOT NULL AND prod_qty > 0),
+cohorts AS (SELECT *, min(month) OVER (PARTITION BY client_id) AS cohort FROM bought),
+sizes AS (SELECT cohort, count(DISTINCT client_id) AS size FROM cohorts GROUP BY cohort)
+SELECT cohort, date_diff('month', cohort, month)::INT AS months_since, count(*) AS n_clients, count(*) / any_value(size) AS retention
+FROM cohorts JOIN sizes USING (cohort) GROUP BY 1, 2"""

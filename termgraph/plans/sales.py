@@ -36,6 +36,11 @@ def client_category_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales.client_category_sales(*_inputs(spark, folder))
 
 
+def client_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many clients of each first month buy again in later months."""
+    return sales.client_retention(_inputs(spark, folder)[0])
+
+
 def client_type_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Conditional revenue per (client, product type) over 2019."""
     return sales.client_type_sales(*_inputs(spark, folder))
