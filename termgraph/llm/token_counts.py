@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termgraph.llm.columns import saved
 from termgraph.llm.encoding import document_encoder
 
 #: Lengths summed together before the sums within a block, so that no task sees all lengths.
@@ -23,7 +24,7 @@ def length_histogram(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Documents per encoded length: ``length``, ``documents``.
 
     ``docs`` needs ``text``. Null and empty texts have length 0; repeated rows count each time;
-    an empty table gives an empty histogram.
+    an empty table gives an empty histogram. It is saved, so that no question encodes texts again.
     """
 
     @F.pandas_udf("long")
@@ -32,7 +33,8 @@ def length_histogram(docs: DataFrame, vocabulary: str) -> DataFrame:
         for batch in texts:
             yield pd.Series([len(encoder.encode(t)) for t in batch], dtype="int64")
 
-    return docs.select(encoded_length("text").alias("length")).groupBy("length").agg(F.count("*").alias("documents"))
+    counts = docs.select(encoded_length("text").alias("length")).groupBy("length").agg(F.count("*").alias("documents"))
+    return saved(counts, "lengths")
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:
