@@ -23,6 +23,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SINGLE_SPACE_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)|", "")
 
 _SPACE_RUN = re.compile(r"\s\s")
+#: Runs of white space on which the look-ahead would run out of stack.
+_LONG_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def vocabulary_json(folder: str | None = None) -> str:
@@ -60,7 +62,17 @@ class DocumentEncoder:
         """The ids of ``text`` as unsigned 32-bit integers; none for null or empty."""
         if not text:
             return array("I")
-        return array("I", (self.general if _SPACE_RUN.search(text) else self.single).encode_ordinary(text))
+        if not _SPACE_RUN.search(text):
+            return array("I", self.single.encode_ordinary(text))
+        ids, done = array("I"), 0
+        for run in _LONG_RUN.finditer(text):
+            # A run is one piece, but for its last character if a word follows.
+            end = run.end() - (run.end() < len(text))
+            ids.extend(self.general.encode_ordinary(text[done : run.start()]))
+            ids.extend(self.single.encode_ordinary(text[run.start() : end]))
+            done = end
+        ids.extend(self.general.encode_ordinary(text[done:]))
+        return ids
 
 
 @functools.lru_cache(maxsize=2)

@@ -33,6 +33,10 @@ def test_ids_equal_the_tokenizers_library(vocabulary, ids):
     odd = ["a  b", "a\n\n b", " lead", "end ", "it's  I'LL we'll", "x y　 z", "<|endoftext|> plain", "日本語 🙂‍↔️", "a\r\nb\tc", "12345 6"]
     for text in [*odd, *(t for _, t, _ in TEXTS)]:
         assert list(encoder.encode(text)) == ids(text), text
+    for run in (" " * 20_000, "\n" * 20_000, " " * 15_000 + "\n"):
+        for text in (run, f"a{run}", f"{run}a", f"a  b{run}c\n\n{run} d"):
+            assert list(encoder.encode(text)) == ids(text), (len(text), text[:3])
+    assert len(encoder.encode("a" + " " * 3_000_000 + "b")) > 2
 
 
 def test_every_context_limit_is_answered(docs, no_docs, vocabulary, ids):
