@@ -4,8 +4,8 @@ Every word starts a suffix, and a passage that occurs twice is the common beginn
 suffixes, that is, an inner node of the corpus's suffix tree. The tree is never built whole.
 Suffixes are split by their first words into groups that fit in a task's memory, with as many words
 as it takes: a rare first word is a prefix of its own, a frequent one is extended by the second and
-the third word. Below its prefixes, a group's subtree is needed only down to the shortest passage
-worth removing. A path to that depth is held as a fingerprint of its words, so suffixes with equal
+the third word, and one that is frequent even then by all words of the shortest passage worth
+removing. Below its prefixes, a group's subtree is needed only down to the length of such a passage. A path to that depth is held as a fingerprint of its words, so suffixes with equal
 fingerprints are the leaves below one deep inner node. All but the earliest begin a repeat, and
 repeats that overlap in a document add up to maximal ones.
 
@@ -89,12 +89,13 @@ def _suffixes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.n
     return row[whole], start[whole], paths[whole], prefix[whole]
 
 
-def prefix_groups(docs: DataFrame, words: int, per_group: int) -> tuple[np.ndarray, int]:
-    """Split all suffixes by variable-length prefixes: the group of each longest prefix.
+def prefix_groups(docs: DataFrame, words: int, per_group: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Split all suffixes by variable-length prefixes: the first group of each longest prefix.
 
     Suffixes are counted over the whole corpus. Prefixes are taken in order while their group has
-    room; one that is too frequent for a group is extended by a word first. Returns the number of
-    groups as well.
+    room; one that is too frequent for a group is extended by a word first. Three words that are
+    still too frequent get several groups, among which whole paths are dealt out. Returns the number
+    of groups that each prefix has, and that of all groups, as well.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +109,8 @@ def prefix_groups(docs: DataFrame, words: int, per_group: int) -> tuple[np.ndarr
     counted = docs.select("text").mapInArrow(count, "prefix long, n long").groupBy("prefix").agg(F.sum("n").alias("n")).toPandas()
     sizes = np.zeros(PREFIXES, dtype=np.int64)
     sizes[counted["prefix"]] = counted["n"]
-    group, current, room = np.zeros(PREFIXES, dtype=np.int32), 0, per_group
+    group, shares = np.zeros(PREFIXES, dtype=np.int32), np.ones(PREFIXES, dtype=np.int32)
+    current, room = 0, per_group
 
     def assign(first: int, width: int) -> None:
         nonlocal current, room
@@ -120,11 +122,14 @@ def prefix_groups(docs: DataFrame, words: int, per_group: int) -> tuple[np.ndarr
         if size > room and room < per_group:
             current, room = current + 1, per_group
         group[first : first + width] = current
+        if size > per_group:
+            shares[first] = -(-size // per_group)
+            current += int(shares[first]) - 1
         room -= size
 
     for first in range(0, PREFIXES, PREFIXES >> CLASS_BITS):
         assign(first, PREFIXES >> CLASS_BITS)
-    return group, current + 1
+    return group, shares, current + 1
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -186,8 +191,8 @@ def repeats(docs: DataFrame, words: int, per_group: int = SUFFIXES_PER_GROUP) ->
     Suffixes that a task finds to be repeats among its own documents are settled there, so a passage
     that very many documents share reaches its group at most once per task.
     """
-    group, groups = prefix_groups(docs, words, per_group)
-    shared = docs.sparkSession.sparkContext.broadcast(group)  # a number for each of PREFIXES
+    group, shares, groups = prefix_groups(docs, words, per_group)
+    shared = docs.sparkSession.sparkContext.broadcast((group, shares))  # two numbers for each of PREFIXES
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -199,7 +204,8 @@ def repeats(docs: DataFrame, words: int, per_group: int = SUFFIXES_PER_GROUP) ->
             row, starts, paths, prefix = _suffixes(table["text"].take(pa.array(order)), words)
             ids = ids[order][row]
             settled = _later_leaves(paths, ids, starts)
-            key = np.where(settled, -1 - block_of(ids, groups), shared.value[prefix])
+            first, among = (numbers[prefix] for numbers in shared.value)
+            key = np.where(settled, -1 - block_of(ids, groups), first + (paths % among.astype(np.uint64)).astype(np.int64))
             rows = [*_parts(key[~settled], ids[~settled], starts[~settled], paths[~settled], PATH_BYTES)]
             rows += _parts(key[settled], ids[settled], starts[settled], paths[settled], CHECK_BYTES)
             held.clear()
