@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termgraph.llm.columns import saved
 from termgraph.llm.components import connected_components, star_links
 from termgraph.session import scratch_path
 
@@ -76,12 +77,11 @@ def _variants(max_distance: int) -> tuple:
     return tuple(keys)
 
 
-def fingerprint_links(distinct: DataFrame, max_distance: int = 4) -> DataFrame:
-    """Links (``a``, ``b``) that join all fingerprints within ``max_distance`` bits.
+def _verified(rows: DataFrame, max_distance: int, most: float) -> DataFrame:
+    """Compare ``bits`` with equal ``variant``: links ``a``, ``b``, reduced to stars by each task.
 
-    ``distinct`` has each fingerprint once, as ``bits``. Fingerprints with an equal variant are
-    compared in the task that holds them, in blocks. Only stars leave the task, so a group of many
-    near copies gives a link per member and not per pair, and no connection is lost.
+    Of a variant that more than ``most`` fingerprints share, ``bits`` and ``variant`` are returned
+    instead, marked as ``postponed``, so a task never holds more of them than that and one batch.
     """
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,10 +91,15 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 4) -> DataFrame:
         def reduced() -> pd.DataFrame:
             a, b = star_links(np.concatenate(found_a), np.concatenate(found_b))
             found_a[:], found_b[:] = [a], [b]
-            return pd.DataFrame({"a": a, "b": b})
+            return pd.DataFrame({"a": a, "b": b, "postponed": False})
 
         held_keys, held_bits = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        large = None
         for batch in batches:
+            own = batch["variant"] == large if large is not None else np.zeros(len(batch), dtype=bool)
+            if own.any():
+                yield pd.DataFrame({"a": batch["bits"][own], "b": large, "postponed": True})
+                batch = batch[~own]
             keys = np.concatenate([held_keys, batch["variant"].to_numpy()])
             bits = np.concatenate([held_bits, batch["bits"].to_numpy()])
             # Each row meets the rows behind it; rows of earlier batches have met each other.
@@ -111,12 +116,37 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 4) -> DataFrame:
                 step += 1
             last = keys == keys[-1] if len(keys) else slice(0)
             held_keys, held_bits = keys[last], bits[last]
+            if len(held_keys) > most:
+                large = held_keys[-1]
+                yield pd.DataFrame({"a": held_bits, "b": large, "postponed": True})
+                held_keys, held_bits = held_keys[:0], held_bits[:0]
         if found_a:
             yield reduced()
 
+    return rows.repartition("variant").sortWithinPartitions("variant").mapInPandas(verify, "a long, b long, postponed boolean")
+
+
+def fingerprint_links(distinct: DataFrame, max_distance: int = 4, most: int = 20_000) -> DataFrame:
+    """Links (``a``, ``b``) that join all fingerprints within ``max_distance`` bits.
+
+    ``distinct`` has each fingerprint once, as ``bits``. Fingerprints with an equal variant are
+    compared in the task that holds them, in blocks. Only stars leave the task, so a group of many
+    near copies gives a link per member and not per pair, and no connection is lost.
+
+    A variant of more than ``most`` fingerprints is cut into blocks of about that many, and every
+    two blocks are compared in a task of their own.
+    """
     variants = distinct.select("bits", F.explode(F.array(*_variants(max_distance))).alias("variant"))
-    dealt = variants.repartition("variant").sortWithinPartitions("variant")
-    return dealt.mapInPandas(verify, "a long, b long")
+    found = saved(_verified(variants, max_distance, most), "links")
+    links = found.where("not postponed").select("a", "b")
+    large = found.where("postponed").select(F.col("a").alias("bits"), F.col("b").alias("variant"))
+    blocks = large.groupBy("variant").agg(F.ceil(F.count("*") / most).cast("int").alias("blocks"))
+    if blocks.isEmpty():
+        return links
+    placed = large.join(blocks, "variant").withColumn("own", F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int"))
+    meeting = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = meeting.select("bits", F.xxhash64("variant", F.least("own", "other"), F.greatest("own", "other")).alias("variant"))
+    return links.unionByName(_verified(pairs, max_distance, float("inf")).select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 4, max_distance: int = 4) -> DataFrame:

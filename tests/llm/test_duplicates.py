@@ -72,9 +72,11 @@ def test_no_link_within_the_distance_is_lost(spark):
             bits.add(b ^ sum(1 << i for i in random.sample(range(64), n)))
     bits |= {sum(1 << i for i in random.sample(range(64), 2)) for _ in range(150)}
     signed = [np.uint64(b).astype(np.int64).item() for b in bits]
-    for most in (0, 1, 3, 4):
+    for most, at_once in ((0, 20_000), (1, 20_000), (3, 20_000), (4, 20_000), (4, 15)):
         links = [(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= most]
-        found = fingerprint_links(spark.createDataFrame([(b,) for b in signed], "bits long"), most).collect()
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000 if at_once > 15 else 7)
+        found = fingerprint_links(spark.createDataFrame([(b,) for b in signed], "bits long"), most, at_once).collect()
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
         assert _root([tuple(r) for r in found], signed) == _root(links, signed)
 
 
@@ -110,9 +112,18 @@ def test_removed_words_equal_brute_force(docs, no_docs):
 
 
 def test_frequent_prefixes_are_extended(docs):
-    group, groups = prefix_groups(docs, 3, 500)
-    assert groups > 50 and group.max() == groups - 1
-    assert prefix_groups(docs, 3, 10**9)[1] == 1
+    group, shares, groups = prefix_groups(docs, 3, 500)
+    assert groups > 50 and (group + shares).max() == groups
+    assert prefix_groups(docs, 3, 10**9)[2] == 1
+
+
+def test_a_prefix_of_three_frequent_words_is_split_among_groups(spark):
+    rows = [(i, f"one of the {i % 40} a{i % 40} b{i % 40}") for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    _, shares, _ = prefix_groups(frame, 5, 50)
+    assert shares.max() == 8
+    got = collections.Counter((r.doc.doc_id, r.n_words, r.n_removed, tuple(WORD.findall(r.doc.text))) for r in remove_repeats(frame, 5, 50).collect())
+    assert got == collections.Counter(_without_repeats(rows, 5))
 
 
 def test_remaining_text_keeps_its_lines(docs):
