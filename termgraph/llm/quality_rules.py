@@ -129,6 +129,8 @@ def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 
     All columns are kept; ``n_chars``, if there is one, follows the text.
     """
-    kept = judged(docs, host).where("kept")
-    new = {"text": F.col("left_text"), "n_chars": F.length("left_text")}
-    return kept.select(*[(new[c].cast(t) if c in new else F.col(f"doc.`{c}`")).alias(c) for c, t in docs.dtypes])
+    verdict = F.struct("doc", "left_text", "kept")
+    # A plain filter would be moved below the measures, which would then be taken once for each use.
+    kept = judged(docs, host).select(F.explode_outer(F.filter(F.array(verdict), lambda v: v["kept"])).alias("row")).where("row is not null")
+    new = {"text": F.col("row.left_text"), "n_chars": F.length("row.left_text")}
+    return kept.select(*[(new[c].cast(t) if c in new else F.col(f"row.doc.`{c}`")).alias(c) for c, t in docs.dtypes])
