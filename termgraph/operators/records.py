@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termgraph.sources.graph_json import RECORDS_TYPE
+from termgraph.sources.graph_json import RECORDS_TYPE, flatten_graph
 from termgraph.sources.tables import PUBMED, TRIAL
 
 ORDER_COLUMNS = ("source_file", "line_no")
@@ -129,6 +129,25 @@ def edge_kind_summary(counts: DataFrame) -> DataFrame:
     )
 
 
+def graph_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Edges whose records differ between two graphs: ``change``, ``n_added``, ``n_removed``.
+
+    Records are compared as bags of (kind, title, date): repeats count, their order doesn't. Both
+    graphs are flattened and counted together, so no edge's lists meet in one row.
+    """
+    sides = [flatten_graph(graph).withColumn("side", F.lit(side)) for graph, side in ((old, "old"), (new, "new"))]
+    count = lambda side: F.count(F.when(F.col("side") == side, 1))
+    bags = sides[0].unionByName(sides[1]).groupBy("drug", "journal", "kind", "title", "date").agg(count("old").alias("o"), count("new").alias("n"))
+    per_edge = bags.groupBy("drug", "journal").agg(
+        F.sum(F.greatest(F.col("n") - F.col("o"), F.lit(0))).alias("n_added"),
+        F.sum(F.greatest(F.col("o") - F.col("n"), F.lit(0))).alias("n_removed"),
+        F.sum("o").alias("old"),
+        F.sum("n").alias("new"),
+    )
+    change = F.when(F.col("old") == 0, "added").when(F.col("new") == 0, "removed").otherwise("changed")
+    return per_edge.where("n_added + n_removed > 0").select("drug", "journal", change.alias("change"), "n_added", "n_removed")
+
+
 def graph_journal_keys(graph: DataFrame) -> DataFrame:
     """Every (drug, journal) key pair of a graph, one row per edge."""
     return graph.select("drug", F.explode(F.map_keys("journals")).alias("journal"))

@@ -279,3 +279,56 @@ cohorts AS (SELECT *, min(month) OVER (PARTITION BY client_id) AS cohort FROM bo
 sizes AS (SELECT cohort, count(DISTINCT client_id) AS size FROM cohorts GROUP BY cohort)
 SELECT cohort, date_diff('month', cohort, month)::INT AS months_since, count(*) AS n_clients, count(*) / any_value(size) AS retention
 FROM cohorts JOIN sizes USING (cohort) GROUP BY 1, 2"""
+
+#: Records of both exports, each once, with the text columns as stored.
+RECORDS_CTE = """records AS (
+    SELECT DISTINCT 'trial' AS kind, source_file, line_no, id, scientific_title AS title FROM clinical_trials
+    UNION ALL
+    SELECT DISTINCT 'pubmed' AS kind, source_file, line_no, id, title FROM pubmed_articles
+)"""
+
+DRUG_PAIRS_SQL = f"""WITH {RECORDS_CTE},
+named AS (
+    SELECT DISTINCT d.drug, r.kind, r.source_file, r.line_no
+    FROM drugs d JOIN records r ON d.drug <> '' AND contains(lower(r.title), lower(d.drug))
+),
+single AS (SELECT drug, count(*) AS n FROM named GROUP BY drug),
+pairs AS (
+    SELECT x.drug AS drug_a, y.drug AS drug_b, count(*) AS n_both
+    FROM named x JOIN named y USING (kind, source_file, line_no)
+    WHERE x.drug < y.drug AND NOT contains(lower(x.drug), lower(y.drug)) AND NOT contains(lower(y.drug), lower(x.drug))
+    GROUP BY ALL
+)
+SELECT drug_a, drug_b, n_both, a.n AS n_a, b.n AS n_b,
+       n_both::DOUBLE * (SELECT count(*) FROM records) / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN single a ON a.drug = drug_a JOIN single b ON b.drug = drug_b"""
+
+RELATED_DRUGS_SQL = f"""WITH {MENTIONS_CTE},
+edges AS (SELECT DISTINCT drug, journal FROM keyed),
+sizes AS (SELECT drug, count(*) AS n FROM edges GROUP BY drug),
+shared AS (
+    SELECT x.drug, y.drug AS related_drug, count(*) AS n_shared
+    FROM edges x JOIN edges y USING (journal)
+    WHERE NOT contains(lower(x.drug), lower(y.drug)) AND NOT contains(lower(y.drug), lower(x.drug))
+    GROUP BY ALL
+),
+scored AS (
+    SELECT s.*, n_shared::DOUBLE / (a.n + b.n - n_shared) AS similarity
+    FROM shared s JOIN sizes a ON a.drug = s.drug JOIN sizes b ON b.drug = s.related_drug
+)
+SELECT drug, row_number() OVER (PARTITION BY drug ORDER BY similarity DESC, related_drug) AS rank, related_drug, n_shared, similarity
+FROM scored QUALIFY rank <= 10"""
+
+STUDIES_SQL = f"""WITH RECURSIVE {RECORDS_CTE},
+nodes AS (SELECT {{'kind': kind, 'file': source_file, 'line': line_no}} AS node, kind, id, title FROM records),
+keys AS (
+    SELECT node, kind || ':' || id AS key FROM nodes WHERE trim(id, E' \\t\\n\\r\\f\\v') <> ''
+    UNION ALL
+    SELECT node, trim(regexp_replace(lower(title), '[^\\p{{L}}\\p{{Nd}}]+', ' ', 'g')) AS key FROM nodes
+    WHERE trim(regexp_replace(lower(title), '[^\\p{{L}}\\p{{Nd}}]+', ' ', 'g')) <> ''
+),
+links AS (SELECT DISTINCT x.node AS a, y.node AS b FROM keys x JOIN (SELECT key, min(node) AS node FROM keys GROUP BY key) y USING (key)),
+both_ways AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reach(a, b) AS (SELECT node, node FROM nodes UNION SELECT r.a, l.b FROM reach r JOIN both_ways l ON l.a = r.b),
+roots AS (SELECT a AS node, min(b) AS study FROM reach GROUP BY a)
+SELECT node.kind, node.file, node.line, study.kind, study.file, study.line, count(*) OVER (PARTITION BY study) AS n_records FROM roots"""

@@ -9,11 +9,12 @@ Run standalone::
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termgraph.operators import sales
+from termgraph.operators import forecast, sales
 from termgraph.session import build_session
 from termgraph.sources.tables import table_path
 
@@ -41,6 +42,12 @@ def client_retention(spark: SparkSession, folder: str) -> DataFrame:
     return sales.client_retention(_inputs(spark, folder)[0])
 
 
+def demand_forecast(spark: SparkSession, folder: str, first: str = "2021-10-01", last: str = "2021-12-31") -> DataFrame:
+    """Furniture and decoration units expected per day of a quarter, from the sales before it."""
+    types, (start, end) = (sales.FURNITURE, sales.DECORATION), map(dt.date.fromisoformat, (first, last))
+    return forecast.forecast_units(forecast.daily_units(*_inputs(spark, folder), types, start).cache(), types, start, end)
+
+
 def client_type_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Conditional revenue per (client, product type) over 2019."""
     return sales.client_type_sales(*_inputs(spark, folder))

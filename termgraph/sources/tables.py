@@ -86,8 +86,9 @@ def as_publications(
     title_column: str = "title",
     forms: Sequence[str] = DATE_FORMS,
     on_bad_date: str = "raise",
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Bring one export to the publications schema.
+    """Bring one export to the publications schema, followed by its ``extra`` columns.
 
     id, title and journal are kept as stored except that empty strings become null; the date
     is normalized; source_file and line_no carry file order. A small batch export is first
@@ -104,6 +105,7 @@ def as_publications(
         empty_to_null(F.col("journal")).alias("journal"),
         F.col("source_file"),
         F.col("line_no"),
+        *extra,
     )
 
 
@@ -112,14 +114,15 @@ def publications(
     pubmed: DataFrame,
     forms: Sequence[str] = DATE_FORMS,
     on_bad_date: str = "raise",
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Both exports as one publications table with a ``kind`` column.
 
     Trials carry their title as ``scientific_title``; it becomes ``title``. Works on batch and
     streaming inputs alike.
     """
-    t = as_publications(trials, TRIAL, "scientific_title", forms, on_bad_date)
-    p = as_publications(pubmed, PUBMED, "title", forms, on_bad_date)
+    t = as_publications(trials, TRIAL, "scientific_title", forms, on_bad_date, extra)
+    p = as_publications(pubmed, PUBMED, "title", forms, on_bad_date, extra)
     return t.unionByName(p)
 
 

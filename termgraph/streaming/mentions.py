@@ -11,6 +11,8 @@ from the checkpoint with the files that arrived since.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +23,14 @@ from termgraph.streaming.updates import DEFAULT_SNAPSHOT_EVERY, batch_writer, cu
 EDGE_KEYS, EDGE_VALUES = ["drug", "journal"], ["n_trial", "n_pubmed"]
 
 
-def publication_stream(spark: SparkSession, trials_dir: str, pubmed_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
+def publication_stream(
+    spark: SparkSession, trials_dir: str, pubmed_dir: str, max_files_per_trigger: int = 8, extra: Sequence[str] = ()
+) -> DataFrame:
     """Both export folders as one streaming publications table."""
     def stream(schema, path):
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
-    return publications(stream(TRIALS_SCHEMA, trials_dir), stream(PUBMED_SCHEMA, pubmed_dir))
+    return publications(stream(TRIALS_SCHEMA, trials_dir), stream(PUBMED_SCHEMA, pubmed_dir), extra=extra)
 
 
 def stream_mentions(
