@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgraph.llm.columns import saved
-from termgraph.llm.components import connected_components, star_links
+from termgraph.llm.components import star_links
+from termgraph.operators.components import connected_components
 from termgraph.session import scratch_path
 
 BITS = 64

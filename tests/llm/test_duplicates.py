@@ -8,9 +8,10 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from termgraph.llm.components import connected_components, star_links
+from termgraph.llm.components import star_links
 from termgraph.llm.simhash import fingerprint_links, keep_one_of_each_group, near_duplicate_groups, text_fingerprint
 from termgraph.llm.substring_dedup import prefix_groups, remaining_documents, remove_repeats, remove_words
+from termgraph.operators.components import connected_components
 
 from .conftest import TEXTS
 
@@ -72,14 +73,22 @@ def test_no_link_within_the_distance_is_lost(spark):
             bits.add(b ^ sum(1 << i for i in random.sample(range(64), n)))
     bits |= {sum(1 << i for i in random.sample(range(64), 2)) for _ in range(150)}
     signed = [np.uint64(b).astype(np.int64).item() for b in bits]
-    for most, at_once in ((0, 20_000), (1, 20_000), (3, 20_000), (4, 20_000), (4, 15)):
+    for most in (0, 1, 3, 4):
         links = [(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= most]
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000 if at_once > 15 else 7)
-        found = fingerprint_links(spark.createDataFrame([(b,) for b in signed], "bits long"), most, at_once).collect()
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        found = fingerprint_links(spark.createDataFrame([(b,) for b in signed], "bits long"), most).collect()
         assert _root([tuple(r) for r in found], signed) == _root(links, signed)
 
 
+def test_frequent_variants_are_compared_in_blocks(spark):
+    random.seed(6)
+    bits = sorted({sum(1 << i for i in random.sample(range(63), 4)) for _ in range(120)})
+    links = [(a, b) for a in bits for b in bits if a < b and (a ^ b).bit_count() <= 4]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    found = fingerprint_links(spark.createDataFrame([(b,) for b in bits], "bits long"), 4, most=40).collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert _root([tuple(r) for r in found], bits) == _root(links, bits)
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = keep_one_of_each_group(docs)
     assert kept.schema == docs.schema
