@@ -5,9 +5,10 @@ suffixes, that is, an inner node of the corpus's suffix tree. The tree is never
 Suffixes are split by their first words into groups that fit in a task's memory, with as many words
 as it takes: a rare first word is a prefix of its own, a frequent one is extended by the second and
 the third word, and one that is frequent even then by all words of the shortest passage worth
-removing. Below its prefixes, a group's subtree is needed only down to the length of such a passage. A path to that depth is held as a fingerprint of its words, so suffixes with equal
-fingerprints are the leaves below one deep inner node. All but the earliest begin a repeat, and
-repeats that overlap in a document add up to maximal ones.
+removing. Below its prefixes, a group's subtree is needed only down to the length of such a passage.
+A path to that depth is held as a fingerprint of its words, so suffixes with equal fingerprints are
+the leaves below one deep inner node. All but the earliest begin a repeat, and repeats that overlap
+in a document add up to maximal ones.
 
 Fingerprints have 56 bits and are compared within a group only, so the chance that a document loses
 words by an accidental match stays at about one in 10^10 per suffix, however large the corpus is.
