@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termgraph.llm.columns import saved
+
 #: Inner nodes are (plane, offset, left, right); leaves are (leaf number, share of the sample).
 Node = tuple
 
@@ -88,18 +90,19 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``; a row is no neighbour of its own id. ``score`` is
     the Euclidean distance in double precision; equal distances are ranked by ``vec_id``. Tables
     with fewer than ``candidates`` rows are searched whole. The planes come from at most
-    ``sample_rows`` rows, chosen by hash; every row is indexed.
+    ``sample_rows`` distinct vectors, chosen by hash; every row is indexed.
 
     Equal vectors are one point with their ``k + 1`` smallest ids, as no query can use more of them.
-    The planner keeps only that many of them per task before the shuffle.
+    The planner keeps only that many of them per task before the shuffle. Leaves promise points and
+    not rows, so copies take no room from other candidates.
     """
     usable = usable_vectors(vectors)
     same = Window.partitionBy("vector").orderBy("vec_id")
     first = usable.distinct().withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1)
-    points = first.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    points = saved(first.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "points")
 
-    total = usable.count()
-    chosen = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()["vector"]
+    total = points.count()
+    chosen = points.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(sample_rows).toPandas()["vector"]
     schema = "query_id long, vec_id long, score double"
     if not total:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")

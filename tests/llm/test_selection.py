@@ -185,3 +185,28 @@ def test_neighbours_against_brute_force(spark):
     assert [i for i, _ in found[550]] == [*range(500, 510)]
     assert nearest_neighbours(frame.where("false"), frame).count() == 0
     assert nearest_neighbours(frame.where("vec_id < 4"), frame.where("vec_id = 1")).count() == 3
+
+
+def _recall(points, queries, found, k=10):
+    """Share of each query's ``k`` nearest rows that was found."""
+    near = collections.defaultdict(set)
+    for r in found.collect():
+        near[r.query_id].add(r.vec_id)
+    hits = 0
+    for q in queries:
+        order = np.lexsort((np.arange(len(points)), ((points - points[q]) ** 2).sum(axis=1)))
+        hits += len(near[q] & set(order[order != q][:k].tolist()))
+    return hits / len(queries) / k
+
+
+def _vector_table(spark, points):
+    return spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+
+
+def test_copies_of_a_vector_leave_room_for_other_candidates(spark):
+    points = np.random.default_rng(5).normal(size=(6000, 8)).round(3)
+    points[3000:] = points[0] * 1.5  # half of the table is one vector at the edge
+    around = np.argsort(((points[:3000] - points[3000]) ** 2).sum(axis=1))[:60].tolist()
+    frame = _vector_table(spark, points)
+    found = nearest_neighbours(frame, frame.where(F.col("vec_id").isin(around)), candidates=3000)
+    assert _recall(points, around, found) >= 0.9
