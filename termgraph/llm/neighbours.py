@@ -5,6 +5,10 @@ leaves are small; then every vector of the table is put into its leaf of every t
 descends all trees at once: one priority queue holds the branches not taken, nearest plane first,
 and leaves are opened in that order until they promise enough candidates. All candidates of the
 opened leaves are compared exactly.
+
+How many candidates are enough depends on the table's size and structure. So a bounded number of
+queries is first compared with every row, which shows how far leaves must be opened to find the
+wanted share of true neighbours.
 """
 
 from __future__ import annotations
@@ -69,6 +73,47 @@ def leaves_to_open(forest: list[Node], query: np.ndarray, enough: float) -> list
     return opened
 
 
+def _opening_distances(node: Node, queries: np.ndarray, distance: np.ndarray, distances: np.ndarray, sizes: np.ndarray) -> None:
+    if len(node) == 2:
+        distances[node[0]], sizes[node[0]] = distance, node[1]
+    else:
+        side = queries @ node[0] - node[1]
+        far = np.maximum(distance, np.abs(side))
+        _opening_distances(node[2], queries, np.where(side > 0, far, distance), distances, sizes)
+        _opening_distances(node[3], queries, np.where(side > 0, distance, far), distances, sizes)
+
+
+def _n_leaves(node: Node) -> int:
+    return 1 if len(node) == 2 else _n_leaves(node[2]) + _n_leaves(node[3])
+
+
+def promise_for_recall(forest: list[Node], queries: np.ndarray, asked_by: np.ndarray, neighbours: np.ndarray, recall: float) -> int:
+    """Sample points that :func:`leaves_to_open` must reach to find a share of known neighbours.
+
+    ``neighbours`` are vectors, each a true neighbour of the query whose row number is in
+    ``asked_by``. A neighbour is found as soon as its leaf of any tree is opened.
+    """
+    n = sum(map(_n_leaves, forest))
+    distances, sizes = np.empty((n, len(queries))), np.empty(n, dtype=np.int64)
+    leaves = np.empty((len(forest), len(neighbours)), dtype=np.int64)
+    for tree, own in zip(forest, leaves):
+        _opening_distances(tree, queries, np.full(len(queries), -np.inf), distances, sizes)
+        _leaves_of_all(tree, neighbours, np.arange(len(neighbours)), own)
+    needed = np.empty(len(neighbours), dtype=np.int64)
+    for query in range(len(queries)):
+        order, before = np.argsort(distances[:, query], kind="stable"), np.empty(n, dtype=np.int64)
+        before[order] = np.cumsum(sizes[order]) - sizes[order]
+        needed[asked_by == query] = before[leaves[:, asked_by == query]].min(axis=0)
+    return int(np.sort(needed)[int(np.ceil(recall * len(needed))) - 1]) + 1
+
+
+def _nearest(query_id: int, vector: np.ndarray, points: np.ndarray, ids: list, k: int) -> list[tuple[float, int, int]]:
+    """Distance, id and point of the ``k`` rows nearest to a query, without its own row."""
+    distance = np.sqrt(((points - vector) ** 2).sum(axis=1))
+    limit = np.partition(distance, k)[k] if len(distance) > k else np.inf
+    return sorted((distance[j], i, j) for j in np.flatnonzero(distance <= limit) for i in ids[j] if i != query_id)[:k]
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` (doubles) of vectors that can be compared.
 
@@ -83,13 +128,24 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 16, leaf_rows: int = 100, candidates: int = 40_000, sample_rows: int = 50_000
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    trees: int = 16,
+    leaf_rows: int = 100,
+    candidates: int = 40_000,
+    sample_rows: int = 50_000,
+    recall: float = 0.95,
+    measured_queries: int = 128,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; a row is no neighbour of its own id. ``score`` is
-    the Euclidean distance in double precision; equal distances are ranked by ``vec_id``. Tables
-    with fewer than ``candidates`` rows are searched whole. The planes come from at most
+    the Euclidean distance in double precision; equal distances are ranked by ``vec_id``.
+
+    Each query's leaves promise ``candidates`` points at least, counted once for each tree, and more
+    where ``recall`` needs it. That is measured on up to ``measured_queries`` distinct vectors of the
+    queries, chosen by hash. Tables with at most ``candidates / trees`` points are searched whole. The planes come from at most
     ``sample_rows`` distinct vectors, chosen by hash; every row is indexed.
 
     Equal vectors are one point with their ``k + 1`` smallest ids, as no query can use more of them.
@@ -112,6 +168,28 @@ def nearest_neighbours(
     # One broadcast, bounded by the sample: planes have as many values as vectors.
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
 
+    asked = usable_vectors(queries).select(F.col("vec_id").alias("query_id"), "vector").distinct()
+    enough = candidates * share
+    if candidates < trees * total:
+        some = asked.groupBy("vector").agg(F.min("query_id").alias("query_id")).orderBy(F.xxhash64("vector"), "vector").limit(measured_queries).toPandas()
+
+        def nearest_of_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            best = [[] for _ in some["vector"]]
+            for batch in batches:
+                if len(batch):
+                    at, ids = np.stack(batch["vector"].to_list()), batch["ids"].to_list()
+                    for n, (query_id, vector) in enumerate(zip(some["query_id"], some["vector"])):
+                        found = [(d, i, at[j].tolist()) for d, i, j in _nearest(query_id, vector, at, ids, k)]
+                        best[n] = sorted(best[n] + found, key=lambda x: x[:2])[:k]
+            yield pd.DataFrame([(n, *x) for n, own in enumerate(best) for x in own], columns=["n", "score", "vec_id", "vector"])
+
+        nearest = Window.partitionBy("n").orderBy("score", "vec_id")
+        every = points.mapInPandas(nearest_of_all, "n int, score double, vec_id long, vector array<double>")
+        true = every.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("n", "vector").toPandas()
+        if len(true):
+            needed = promise_for_recall(forest, np.stack(some["vector"].to_list()), true["n"].to_numpy(), np.stack(true["vector"].to_list()), recall)
+            enough = max(enough, needed)
+
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             at = np.stack(batch["vector"].to_list()) if len(batch) else np.empty((0, 0))
@@ -122,7 +200,7 @@ def nearest_neighbours(
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            opened = [leaves_to_open(shared.value, np.asarray(v), candidates * share) for v in batch["vector"]]
+            opened = [leaves_to_open(shared.value, np.asarray(v), enough) for v in batch["vector"]]
             yield batch.assign(leaf=opened).explode("leaf").astype({"leaf": "int64"})[["leaf", "query_id", "vector"]]
 
     def compare(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
@@ -130,14 +208,10 @@ def nearest_neighbours(
         if len(queries) and len(rows):
             points, ids = np.stack(rows["vector"].to_list()), rows["ids"].to_list()
             for query_id, vector in zip(queries["query_id"], queries["vector"]):
-                distance = np.sqrt(((points - vector) ** 2).sum(axis=1))
-                limit = np.partition(distance, k)[k] if len(distance) > k else np.inf
-                near = [(d, i) for d, own in zip(distance[distance <= limit], (ids[j] for j in np.flatnonzero(distance <= limit))) for i in own if i != query_id]
-                found += [(query_id, i, d) for d, i in sorted(near)[:k]]
+                found += [(query_id, i, d) for d, i, _ in _nearest(query_id, vector, points, ids, k)]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     indexed = points.mapInPandas(index, "leaf long, vector array<double>, ids array<long>")
-    asked = usable_vectors(queries).select(F.col("vec_id").alias("query_id"), "vector").distinct()
     routed = asked.mapInPandas(search, "leaf long, query_id long, vector array<double>")
     found = routed.groupBy("leaf").cogroup(indexed.groupBy("leaf")).applyInPandas(compare, schema)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")

@@ -210,3 +210,11 @@ def test_copies_of_a_vector_leave_room_for_other_candidates(spark):
     frame = _vector_table(spark, points)
     found = nearest_neighbours(frame, frame.where(F.col("vec_id").isin(around)), candidates=3000)
     assert _recall(points, around, found) >= 0.9
+
+
+def test_more_candidates_are_taken_where_recall_needs_them(spark):
+    points = np.random.default_rng(6).normal(size=(6000, 16))
+    frame = _vector_table(spark, points)
+    asked = list(range(0, 6000, 60))
+    found = nearest_neighbours(frame, frame.where("vec_id % 60 = 0"), candidates=600, leaf_rows=50, measured_queries=50)
+    assert _recall(points, asked, found) >= 0.9
