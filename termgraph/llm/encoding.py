@@ -48,20 +48,30 @@ def _byte_of_char() -> dict[str, int]:
 
 
 class DocumentEncoder:
-    """Encodes whole texts; special-token strings in a text count as ordinary text."""
+    """Encodes whole texts; the vocabulary's added tokens, such as an end mark, keep their own ids."""
 
     def __init__(self, vocabulary: str):
         to_byte = _byte_of_char()
         model = json.loads(vocabulary)
-        special = {t["content"] for t in model.get("added_tokens", [])}
-        ranks = {bytes(to_byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
+        self.added = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
+        ranks = {bytes(to_byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in self.added}
         self.general = tiktoken.Encoding("general", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.single = tiktoken.Encoding("single", pat_str=SINGLE_SPACE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.parts = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.added else None
 
     def encode(self, text: str | None) -> array:
         """The ids of ``text`` as unsigned 32-bit integers; none for null or empty."""
         if not text:
             return array("I")
+        if not any(token in text for token in self.added):
+            return self._encode_plain(text)
+        ids = array("I")
+        for part in filter(None, self.parts.split(text)):
+            ids.extend([self.added[part]] if part in self.added else self._encode_plain(part))
+        return ids
+
+    def _encode_plain(self, text: str) -> array:
         if not _SPACE_RUN.search(text):
             return array("I", self.single.encode_ordinary(text))
         ids, done = array("I"), 0

@@ -24,18 +24,18 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def ids():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_ids_equal_the_tokenizers_library(vocabulary, ids):
     encoder = document_encoder(vocabulary)
-    odd = ["a  b", "a\n\n b", " lead", "end ", "it's  I'LL we'll", "x y　 z", "<|endoftext|> plain", "日本語 🙂‍↔️", "a\r\nb\tc", "12345 6"]
+    odd = ["a  b", "a\n\n b", " lead", "end ", "it's  I'LL we'll", "x y　 z", "<|endoftext|> plain", "a  <|endoftext|><|endoftext|>\n\n b <|endoftext", "日本語 🙂‍↔️", "a\r\nb\tc", "12345 6"]
     for text in [*odd, *(t for _, t, _ in TEXTS)]:
         assert list(encoder.encode(text)) == ids(text), text
     for run in (" " * 20_000, "\n" * 20_000, " " * 15_000 + "\n"):
         for text in (run, f"a{run}", f"{run}a", f"a  b{run}c\n\n{run} d"):
             assert list(encoder.encode(text)) == ids(text), (len(text), text[:3])
+    assert list(encoder.encode("<|endoftext|>")) == [50256]
     assert len(encoder.encode("a" + " " * 3_000_000 + "b")) > 2
 
 
