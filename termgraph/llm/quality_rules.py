@@ -76,33 +76,41 @@ def base_measures(text: Column) -> Column:
     )
 
 
-def line_key(line: Column) -> Column:
-    """Hash of a line without regard to case and spacing; null if it has no word."""
-    plain = F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
-    return F.when(plain != "", F.xxhash64(plain))
+def plain_line(line: Column) -> Column:
+    """A line without regard to case and spacing; empty if it has no word."""
+    return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
 
 
-def frequent_lines(docs: DataFrame, host: str = "source", max_share: float = 0.1, min_documents: int = 10) -> DataFrame:
-    """Lines that over ``max_share`` of a host's documents hold: ``host``, ``frequent`` (hashes).
+def frequent_lines(docs: DataFrame, host: str = "source", min_documents: int = 5) -> DataFrame:
+    """Lines that at least ``min_documents`` distinct documents of a host share, by document.
 
-    Documents with equal text count once, so a group of exact copies makes no line frequent.
-    A line needs ``min_documents`` documents besides, as shares of small hosts say little. A host
-    has at most (lines per document / ``max_share``) such lines, so its list is short at any size.
+    Returns ``content`` (hash of host and text) and ``frequent`` (hashes of host and line) of each
+    distinct document that holds such lines. The limit is a number and no share, so a menu does not
+    pass because its host is large.
+
+    Documents with equal text count once. Near copies share their own content too, which is no
+    menu: a line counts only through documents that mostly consist of lines that few others hold.
     """
-    lined = docs.select(
-        F.col(host).alias("host"),
-        F.xxhash64("text").alias("content"),
-        F.array_distinct(F.filter(F.transform(F.split("text", "\n"), line_key), lambda k: k.isNotNull())).alias("lines"),
+    plain = F.array_distinct(F.filter(F.transform(F.split("text", "\n"), plain_line), lambda x: x != ""))
+    keys = F.transform(plain, lambda x: F.struct(F.xxhash64(F.col(host), x).alias("line"), F.length(x).alias("chars")))
+    lines = saved(docs.select(F.xxhash64(F.col(host), "text").alias("content"), F.explode(keys).alias("key")).select("content", "key.*").distinct(), "lines")
+
+    def shared(found: DataFrame, name: str) -> DataFrame:
+        return saved(found.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("line"), name)
+
+    repeated = shared(lines, "repeated-lines").withColumn("repeated", F.lit(True))
+    by_document = lines.join(repeated, "line", "left").groupBy("content").agg(
+        F.sum("chars").alias("chars"),
+        F.sum(F.when(F.col("repeated"), F.col("chars"))).alias("repeated_chars"),
+        F.collect_list(F.when(F.col("repeated"), F.col("line"))).alias("lines"),
     )
-    # A null line stands for the document itself, so one pass counts lines and documents.
-    keys = lined.select("host", "content", F.explode(F.concat(F.coalesce("lines", F.array().cast("array<long>")), F.array(F.lit(None).cast("long")))).alias("line"))
-    counts = saved(keys.distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(f"n >= {min_documents} or line is null"), "line-counts")
-    totals = counts.where("line is null").select(F.col("host").alias("of_host"), F.col("n").alias("documents"))
-    over = counts.where("line is not null").join(totals, F.col("host").eqNullSafe(F.col("of_host"))).where(F.col("n") > max_share * F.col("documents"))
-    return saved(over.groupBy("host").agg(F.collect_list("line").alias("frequent")), "frequent-lines")
+    holders = saved(by_document.where("repeated_chars is not null"), "documents-with-repeated-lines")
+    frequent = shared(holders.where("2 * repeated_chars <= chars").select(F.explode("lines").alias("line")), "frequent-lines")
+    held = holders.select("content", F.explode("lines").alias("line")).join(frequent, "line")
+    return saved(held.groupBy("content").agg(F.collect_list("line").alias("frequent")), "frequent-lines-by-document")
 
 
-def judged(docs: DataFrame, host: str = "source", max_share: float = 0.1, min_documents: int = 10, min_left: float = 0.5) -> DataFrame:
+def judged(docs: DataFrame, host: str = "source", min_documents: int = 5, min_left: float = 0.5) -> DataFrame:
     """Every document with its measures and verdict.
 
     Columns: ``doc`` (the row as a struct, so its columns can have any names), ``measures``,
@@ -110,11 +118,10 @@ def judged(docs: DataFrame, host: str = "source", max_share: float = 0.1, min_do
     passes the base rules and at least ``min_left`` of its words are left. Null and empty texts fail
     the base rules. Repeated rows are judged alike; a null host counts as a host of its own.
     """
-    frequent = frequent_lines(docs, host, max_share, min_documents)
-    rows = docs.select(F.struct("*").alias("doc"))
-    joined = rows.join(frequent, F.col(f"doc.{host}").eqNullSafe(F.col("host")), "left")
+    frequent = frequent_lines(docs, host, min_documents)
+    joined = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(host), "text").alias("content")).join(frequent, "content", "left")
     text = F.col("doc.text")
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains("frequent", line_key(line)), F.lit(False))), "\n")
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("frequent", F.xxhash64(F.col(f"doc.{host}"), plain_line(line)))), "\n")
     measured = joined.select("doc", base_measures(text).alias("measures"), F.when(F.col("frequent").isNull(), text).otherwise(left).alias("left_text"))
     failed = (F.col("measures.n_words") < MIN_WORDS) | (F.col("measures.n_repeat_words") > MAX_REPEATED_SHARE * F.col("measures.n_words"))
     return measured.select(

@@ -59,6 +59,15 @@ def test_frequent_lines_go_and_depleted_documents_too(spark):
     assert quality_rules.judged(docs).count() == docs.count()
 
 
+def test_lines_are_frequent_by_number_and_near_copies_stay(spark):
+    own = lambda i: "\n".join(" ".join(f"word{i}n{k}n{j}" for j in range(10)) for k in range(8))
+    # Made-up pages: a licence line on 15 of 400 pages, and 30 near copies of one page.
+    rows = [(i, own(i) + "\nUnder the free licence" * (i < 15), "host") for i in range(400)]
+    rows += [(1000 + i, f"{own(1000)}\ncopy {i}", "host") for i in range(30)]
+    kept = {r.doc_id: r.text for r in quality_rules.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert kept == {i: t.replace("\nUnder the free licence", "") for i, t, _ in rows}
+
+
 def test_mix_meets_its_targets(spark, docs, no_docs):
     random.seed(1)
     sizes = {"a": 4000, "b": 3000, "c": 50, "d": 900, None: 2000}
