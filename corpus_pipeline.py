@@ -34,8 +34,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in sequences of 1,024 tokens."""
-    return packing.pack_documents(docs, vocabulary_json(), with_ids=False)
+    """Put the token ids of every document into sequences of 1,024 tokens."""
+    return packing.pack_documents(docs, vocabulary_json())
 
 
 STAGES = [
