@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgraph.llm import line_quality, mixing, neighbours, packing, quality_rules, simhash, substring_dedup, token_counts, url_rules
+from termgraph.llm import line_quality, mixing, neighbours, packing, quality_rules, simhash, substring_dedup, token_counts, top_products, url_rules, vector_codes
 from termgraph.llm.columns import words
 from termgraph.llm.encoding import vocabulary_json
 
@@ -79,3 +79,14 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding, searched among all."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others."""
+    vectors = _table(spark, folder, "embeddings")
+    return top_products.top_products(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in four bytes, with the error that this makes."""
+    return vector_codes.compress(_table(spark, folder, "embeddings"))
