@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 SCALE = 1024
 #: Components from this absolute value on fail the job: their squares could overflow 64 bits.
-MAX_COMPONENT = 1 << 16
+MAX_COMPONENT = 1 << 12
 
 
 def _sound(vectors: DataFrame) -> DataFrame:

@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 from termgraph.llm.integer_vectors import dimension_of, integer_vectors, matrix
 
-#: Coefficients summed for all entries before the first are dropped, and then between drops.
-FIRST, STEP = 4, 4
+#: Coefficients summed between looks at which entries are still possible.
+STEP = 4
+#: Entries are dropped one by one once no more than one in so many is left; before, whole rows are faster.
+FEW = 12
 #: Parts compared with a codebook at once.
-AT_ONCE = 2_048
+AT_ONCE = 1_024
 
 
 def walsh_hadamard(rows: np.ndarray) -> np.ndarray:
@@ -48,22 +50,33 @@ def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray,
     """For each part the first of its nearest entries and the squared distance to it."""
     a, b = walsh_hadamard(parts), walsh_hadamard(entries)
     width = a.shape[1]
+    # The transform keeps lengths, times the root of the width, so no sum exceeds this square.
+    furthest = width * (int(np.abs(parts).max(initial=0)) + int(np.abs(entries).max(initial=0)))
+    if furthest**2 >= 1 << 63:
+        raise OverflowError("vector components are too large for exact distances of parts this long")
+    if furthest**2 < 1 << 31:  # half the bytes, twice the speed
+        a, b = a.astype(np.int32), b.astype(np.int32)
     numbers, distances = np.empty(len(a), dtype=np.int64), np.empty(len(a), dtype=np.int64)
     for start in range(0, len(a), AT_ONCE):
         own = a[start : start + AT_ONCE]
-        begun = np.zeros((len(own), len(b)), dtype=np.int64)
-        for c in range(min(FIRST, width)):
-            begun += (own[:, c, None] - b[None, :, c]) ** 2
-        bound = ((own - b[begun.argmin(axis=1)]) ** 2).sum(axis=1)
-        row, entry = np.nonzero(begun <= bound[:, None])
-        total = begun[row, entry]
-        for c in range(FIRST, width, STEP):
-            total = total + ((own[row, c : c + STEP] - b[entry, c : c + STEP]) ** 2).sum(axis=1)
-            left = total <= bound[row]
-            row, entry, total = row[left], entry[left], total[left]
+        total, step = np.zeros((len(own), len(b)), dtype=a.dtype), np.empty((len(own), len(b)), dtype=a.dtype)
+        for c in range(width):
+            np.subtract(own[:, c, None], b[:, c], out=step)
+            np.multiply(step, step, out=step)
+            total += step
+            if c % STEP == STEP - 1 or c == width - 1:
+                bound = ((own - b[total.argmin(axis=1)]) ** 2).sum(axis=1, dtype=a.dtype)
+                left = total <= bound[:, None]
+                if np.count_nonzero(left) * FEW <= left.size:
+                    break
+        row, entry = np.nonzero(left)
+        total = total[row, entry]
+        for c in range(c + 1, width, STEP):
+            total = total + ((own[row, c : c + STEP] - b[entry, c : c + STEP]) ** 2).sum(axis=1, dtype=a.dtype)
+            near = total <= bound[row]
+            row, entry, total = row[near], entry[near], total[near]
         order = np.lexsort((entry, total, row))
-        _, first = np.unique(row[order], return_index=True)
-        chosen = order[first]
+        chosen = order[np.unique(row[order], return_index=True)[1]]
         numbers[start : start + AT_ONCE], distances[start : start + AT_ONCE] = entry[chosen], total[chosen] // width
     return numbers, distances
 
