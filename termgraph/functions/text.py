@@ -1,4 +1,4 @@
-"""Text helpers: empty-to-null and opt-in journal-name cleaning."""
+"""Text helpers: empty-to-null, opt-in journal-name cleaning and title keys."""
 
 from __future__ import annotations
 
@@ -37,3 +37,8 @@ def clean_name(c: Column) -> Column:
     out = F.when(c.rlike(ESCAPE_DEBRIS), clean).otherwise(c)
     out = F.trim(F.regexp_replace(out, r"\s+", " "))
     return F.when(out == "", F.lit(None).cast("string")).otherwise(out)
+
+
+def title_key(title: Column) -> Column:
+    """A title's letters and digits in lower case, with one space for whatever lies between."""
+    return F.trim(F.regexp_replace(F.lower(title), r"[^\p{L}\p{Nd}]+", " "))

@@ -148,11 +148,6 @@ def graph_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return per_edge.where("n_added + n_removed > 0").select("drug", "journal", change.alias("change"), "n_added", "n_removed")
 
 
-def graph_journal_keys(graph: DataFrame) -> DataFrame:
-    """Every (drug, journal) key pair of a graph, one row per edge."""
-    return graph.select("drug", F.explode(F.map_keys("journals")).alias("journal"))
-
-
 def first_mentions(mentions: DataFrame) -> DataFrame:
     """Per (drug, kind): earliest mention date and number of mentions, journal or not."""
     return mentions.groupBy("drug", "kind").agg(

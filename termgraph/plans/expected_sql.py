@@ -191,14 +191,11 @@ _AMOUNT = "prod_price * prod_qty"
 DAILY_REVENUE_SQL = f"""SELECT {_DAY} AS date, sum({_AMOUNT}) AS ventes FROM retail_transactions
 WHERE {_IN_RANGE} GROUP BY 1 ORDER BY 1"""
 
-CLIENT_CATEGORY_REVENUE_SQL = f"""WITH sold AS (
-    FROM retail_transactions SEMI JOIN product_nomenclature ON prod_id = product_id
-    SELECT client_id, prod_id, {_AMOUNT} AS amount WHERE {_IN_RANGE}),
-listed AS (SELECT product_id, product_type = 'MEUBLE' AS furniture, product_type = 'DECO' AS decoration FROM product_nomenclature)
-SELECT client_id,
-       sum(if(furniture, amount, 0)) AS ventes_meubles,
-       sum(if(decoration, amount, 0)) AS ventes_deco
-FROM sold JOIN listed ON prod_id = product_id GROUP BY ALL"""
+CLIENT_CATEGORY_REVENUE_SQL = f"""SELECT client_id,
+       sum(CASE WHEN product_type = 'MEUBLE' THEN {_AMOUNT} ELSE 0 END) AS ventes_meubles,
+       sum(CASE WHEN product_type = 'DECO' THEN {_AMOUNT} ELSE 0 END) AS ventes_deco
+FROM retail_transactions t JOIN product_nomenclature p ON t.prod_id = p.product_id
+WHERE {_IN_RANGE} GROUP BY client_id"""
 
 CLIENT_TYPE_REVENUE_SQL = f"""SELECT client_id, product_type,
        sum(CASE WHEN product_type = 'MEUBLE' THEN {_AMOUNT} ELSE 0 END) AS ventes_meubles,
@@ -332,3 +329,26 @@ both_ways AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
 reach(a, b) AS (SELECT node, node FROM nodes UNION SELECT r.a, l.b FROM reach r JOIN both_ways l ON l.a = r.b),
 roots AS (SELECT a AS node, min(b) AS study FROM reach GROUP BY a)
 SELECT node.kind, node.file, node.line, study.kind, study.file, study.line, count(*) OVER (PARTITION BY study) AS n_records FROM roots"""
+
+JOURNAL_LOOKALIKES_SQL = f"""WITH names AS (
+    SELECT {_clean('journal')} AS name, count(*) AS n_rows
+    FROM (SELECT journal FROM clinical_trials UNION ALL SELECT journal FROM pubmed_articles) GROUP BY 1 HAVING name IS NOT NULL),
+listed AS (SELECT *, list_distinct([lower(name)[i:i + 2] FOR i IN range(1, greatest(length(name) - 1, 2))]) AS grams FROM names),
+pairs AS (
+    SELECT a.name AS journal_a, b.name AS journal_b, len(list_intersect(a.grams, b.grams)) AS n, len(a.grams) + len(b.grams) - n AS either,
+           a.n_rows AS n_rows_a, b.n_rows AS n_rows_b
+    FROM listed a JOIN listed b ON a.name < b.name AND len(a.grams) BETWEEN 0.8 * len(b.grams) AND 1.25 * len(b.grams))
+SELECT journal_a, journal_b, n / either AS similarity, n_rows_a, n_rows_b FROM pairs WHERE similarity >= 0.8"""
+
+DRUG_CLASS_MENTIONS_SQL = r"""WITH titles AS (
+    SELECT DISTINCT 'trial' AS kind, source_file, line_no, lower(scientific_title) AS title FROM clinical_trials
+    UNION ALL SELECT DISTINCT 'pubmed', source_file, line_no, lower(title) FROM pubmed_articles),
+classes AS (
+    SELECT DISTINCT drug, n.level, atccode[:n.width] AS class_code
+    FROM drugs, (VALUES (1, 1), (2, 3), (3, 4), (4, 5), (5, 7)) n(level, width)
+    WHERE drug <> '' AND regexp_full_match(atccode, '[A-Z][0-9]{2}[A-Z]{2}([0-9]{2})?') AND length(atccode) >= n.width),
+found AS (SELECT d.drug, kind, source_file, line_no FROM (SELECT DISTINCT drug FROM classes) d JOIN titles ON contains(title, lower(drug)))
+SELECT level::INT AS level, class_code, count(DISTINCT c.drug) AS n_drugs, count(DISTINCT f.drug) AS n_mentioned,
+       count(DISTINCT (source_file, line_no)) FILTER (WHERE kind = 'trial') AS n_trials,
+       count(DISTINCT (source_file, line_no)) FILTER (WHERE kind = 'pubmed') AS n_articles
+FROM classes c LEFT JOIN found f USING (drug) GROUP BY level, class_code"""

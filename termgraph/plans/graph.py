@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from termgraph.functions.text import clean_name
-from termgraph.operators import match, records
+from termgraph.operators import centrality, match, records
 from termgraph.plans.mentions import mentions
 from termgraph.session import build_session, scratch_path
 from termgraph.sources import csv as csv_source
@@ -153,6 +153,12 @@ def graph_size_summary(spark: SparkSession, folder: str) -> DataFrame:
     return records.edge_kind_summary(records.edge_counts(mentions(spark, folder)))
 
 
+def graph_centrality(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every drug and journal in the whole saved graph."""
+    saved = graph_json.read_graph_json(spark, write_folder_graph(spark, folder, "graph_centrality"))
+    return centrality.centrality(centrality.edge_weights(saved))
+
+
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per export file, dictionary rows, and drugs in the graph, as one table."""
     t = read_trials(spark, table_path(folder, "clinical_trials"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgraph.functions.dates import normalize_date
-from termgraph.operators import match, records, validate
+from termgraph.operators import classes, match, records, validate
+from termgraph.session import scratch_path
+from termgraph.sources.stage import load_stage, save_stage
 from termgraph.sources.tables import (
     PUBMED,
     TRIAL,
@@ -14,6 +16,7 @@ from termgraph.sources.tables import (
     read_drugs,
     read_pubmed,
     read_trials,
+    spread,
     table_path,
     with_all_dates,
 )
@@ -70,12 +73,12 @@ def mentions_blocked(spark: SparkSession, folder: str) -> DataFrame:
     Only (file position, gram) rows and the term keys are shuffled; candidates join back to
     the publications on file position. The result equals the broadcast forms.
     """
-    return mentions(spark, folder, strategy="blocked", max_broadcast_terms=0)
+    return mentions(spark, folder, strategy="blocked", max_broadcast_terms=0, check_dates=True)
 
 
 def mentions_with_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Mentions whose drug and journal are both present."""
-    return records.drop_null_keys(mentions(spark, folder))
+    return records.drop_null_keys(mentions(spark, folder, check_dates=True))
 
 
 def dated_mentions(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,13 +87,14 @@ def dated_mentions(spark: SparkSession, folder: str) -> DataFrame:
     The predicate asks for a mention among other things, so the mention join gives the candidates
     and no other pair is formed.
     """
-    pairs = match.with_lower(match.with_lower(mentions(spark, folder), "drug", "_term_lc"), "title", "_title_lc")
+    pairs = match.with_lower(match.with_lower(mentions(spark, folder, check_dates=True), "drug", "_term_lc"), "title", "_title_lc")
     return pairs.where(match.dated_mention_condition("2020-01-01")).select(*match.MENTION_COLUMNS)
 
 
 def dated_mentions_udf(spark: SparkSession, folder: str) -> DataFrame:
     """The same predicate join with the predicate given as Python code over combined rows."""
-    return match.where_udf(mentions(spark, folder).select(*match.MENTION_COLUMNS), match.dated_mention_predicate("2020-01-01"))
+    pairs = mentions(spark, folder, check_dates=True).select(*match.MENTION_COLUMNS)
+    return match.where_udf(pairs, match.dated_mention_predicate("2020-01-01"))
 
 
 def mention_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +122,12 @@ def journal_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per journal: how many of its publications mention a dictionary term."""
     drugs, pubs = load_inputs(spark, folder)
     return records.journal_coverage(pubs, match.mention_join(drugs, pubs))
+
+
+def drug_class_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many publications mention the drugs of each class, from anatomical group to substance."""
+    listed = classes.drug_classes(read_drugs(spark, table_path(folder, "drugs")))
+    terms = listed.select("drug").distinct().withColumn("atccode", F.lit(None).cast("string"))
+    path = scratch_path(spark, "classed_mentions")
+    save_stage(match.mention_join(terms, spread(raw_exports(spark, folder).select(*match.POSITION, "title"))).select("drug", *match.POSITION), path)
+    return classes.class_mentions(listed, load_stage(spark, path))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgraph.functions.dates import trimmed
+from termgraph.functions.text import title_key
 from termgraph.operators.components import connected_components
 from termgraph.operators.match import POSITION
 from termgraph.plans.mentions import raw_exports
@@ -13,11 +14,6 @@ from termgraph.session import scratch_path
 from termgraph.sources.stage import load_stage, save_stage
 
 
-def title_key(title: Column) -> Column:
-    """A title's letters and digits in lower case, with one space for whatever lies between."""
-    return F.trim(F.regexp_replace(F.lower(title), r"[^\p{L}\p{Nd}]+", " "))
-
-
 def group_studies(records: DataFrame) -> DataFrame:
     """One row per record with the first record of its study and the study's size.
 
