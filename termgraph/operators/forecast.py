@@ -1,11 +1,11 @@
-"""Forecasting daily units from the same season of earlier years."""
+"""Forecasting units sold and purchase days from the same season of earlier years."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgraph.functions.money import utc_day
@@ -52,3 +52,35 @@ def forecast_units(daily: DataFrame, types: Sequence[str], first: dt.date, last:
     )
     expected = F.when(F.col("all_units") > 0, F.col("level") * 7 * F.coalesce("weekday_units", F.lit(0)) / F.col("all_units"))
     return shaped.select("product_type", F.col("day").alias("date"), F.greatest(F.coalesce(expected, F.lit(0.0)), F.lit(0.0)).alias("units_forecast"))
+
+
+#: Weights of the last year and of the one before in a client's habit.
+YEARS = (0.6, 0.4)
+
+
+def forecast_client_days(lines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """On how many days each client will buy from ``start`` to ``end``: ``client_id``, ``days_forecast``.
+
+    Learns from lines before ``start`` only, and lists every client with a purchase (a positive quantity)
+    by then. A client's habit is the weighted mean of its purchase days in the last two years. It is
+    multiplied by what all clients together did in the same part of last year, compared with their habit
+    at that time, which takes in season and growth.
+    """
+    day = utc_day(lines)
+    bought = lines.where(F.col("client_id").isNotNull() & (F.col("prod_qty") > 0) & (day < F.lit(start))).select("client_id", day.alias("day")).distinct()
+
+    def days(first: Column, until: Column) -> Column:
+        return F.count_if((F.col("day") >= first) & (F.col("day") < until))
+
+    def ago(date: dt.date, years: int) -> Column:
+        return F.add_months(F.lit(date), -12 * years)
+
+    def habit(years_ago: int) -> Column:
+        return sum(w * days(ago(start, years_ago + i + 1), ago(start, years_ago + i)) for i, w in enumerate(YEARS))
+
+    last_year = days(ago(start, 1), F.date_add(ago(end, 1), 1))
+    clients = bought.groupBy("client_id").agg(habit(0).alias("habit"), habit(1).alias("old_habit"), last_year.alias("last_year"))
+    before, then = clients.agg(F.sum("old_habit"), F.sum("last_year")).first()
+    length = (end - start).days + 1
+    share = then / before if before else length / 365
+    return clients.select("client_id", F.least(F.col("habit") * share, F.lit(float(length))).alias("days_forecast"))

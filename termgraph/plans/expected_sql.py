@@ -352,3 +352,14 @@ SELECT level::INT AS level, class_code, count(DISTINCT c.drug) AS n_drugs, count
        count(DISTINCT (source_file, line_no)) FILTER (WHERE kind = 'trial') AS n_trials,
        count(DISTINCT (source_file, line_no)) FILTER (WHERE kind = 'pubmed') AS n_articles
 FROM classes c LEFT JOIN found f USING (drug) GROUP BY level, class_code"""
+
+SUSPECT_SALES_SQL = """WITH lines AS (SELECT DISTINCT tx_id, date, client_id, prod_id, prod_price, prod_qty FROM retail_transactions),
+usual AS (SELECT prod_id, quantile_disc(prod_price, 0.5) AS median FROM lines WHERE prod_id IS NOT NULL GROUP BY prod_id HAVING count(prod_price) >= 5),
+judged AS (
+    SELECT tx_id, prod_price, prod_qty, coalesce(median, (SELECT quantile_disc(prod_price, 0.5) FROM lines)) AS usual_price,
+           CASE WHEN client_id IS NOT NULL AND prod_id IS NOT NULL
+                THEN sum(prod_qty) OVER (PARTITION BY client_id, prod_id ORDER BY date, tx_id ROWS UNBOUNDED PRECEDING) END AS balance
+    FROM lines LEFT JOIN usual USING (prod_id))
+SELECT tx_id, list_filter([CASE WHEN prod_price > 20 * usual_price THEN 'price' END, CASE WHEN prod_qty < 0 AND balance < 0 THEN 'return' END], lambda r: r IS NOT NULL) AS reasons,
+       usual_price, balance::BIGINT AS balance
+FROM judged WHERE len(reasons) > 0"""

@@ -14,8 +14,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termgraph.operators import forecast, sales
-from termgraph.session import build_session
+from termgraph.operators import baskets, forecast, sales, summaries, suspects
+from termgraph.session import build_session, scratch_path
+from termgraph.sources.stage import load_stage, save_stage
 from termgraph.sources.tables import table_path
 
 
@@ -48,6 +49,28 @@ def demand_forecast(spark: SparkSession, folder: str, first: str = "2021-10-01",
     return forecast.forecast_units(forecast.daily_units(*_inputs(spark, folder), types, start).cache(), types, start, end)
 
 
+def product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of products that clients buy together."""
+    return baskets.product_sets(_inputs(spark, folder)[0])
+
+
+def sales_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Save a summary per sale day; from these alone, the clients and amounts of every calendar period."""
+    path = scratch_path(spark, "day_summaries")
+    save_stage(summaries.summarize_days(_inputs(spark, folder)[0]), path)
+    return summaries.summarize_periods(summaries.calendar_periods(load_stage(spark, path)), "first_day", "last_day")
+
+
+def suspect_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with an absurd price, or returns of goods never bought."""
+    return suspects.suspect_sales(_inputs(spark, folder)[0])
+
+
+def client_forecast(spark: SparkSession, folder: str, first: str = "2021-10-01", last: str = "2021-12-31") -> DataFrame:
+    """On how many days each client will buy in a quarter, from its purchases before."""
+    return forecast.forecast_client_days(_inputs(spark, folder)[0], dt.date.fromisoformat(first), dt.date.fromisoformat(last))
+
+
 def client_type_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Conditional revenue per (client, product type) over 2019."""
     return sales.client_type_sales(*_inputs(spark, folder))
