@@ -68,6 +68,67 @@ def test_lines_are_frequent_by_number_and_near_copies_stay(spark):
     assert kept == {i: t.replace("\nUnder the free licence", "") for i, t, _ in rows}
 
 
+def test_menus_go_even_if_they_fill_most_of_a_page(spark):
+    # Made-up pages of one host: a menu of 160 words, 40 words of their own, and one page with the menu only.
+    menu = "\n".join(" ".join(f"item{k}n{j}" for j in range(20)) for k in range(8))
+    own = lambda i: " ".join(f"word{i}n{k}" for k in range(40))
+    rows = [(i, f"{menu}\n{own(i)}", "host") for i in range(200)] + [(500, menu, "host"), (501, f"{menu}\n{own(501)}", "other")]
+    judged = quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_left=0.1)
+    assert {r.doc.doc_id: (r.kept, r.frequent and len(r.frequent)) for r in judged.collect()} == {i: (i != 500, None if i == 501 else 8) for i, _, _ in rows}
+    strict = quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc.doc_id for r in strict.where("kept").collect()} == {501}
+
+
+def _kept_by_brute_force(rows, min_documents=5, min_new_words=20, edge=5):
+    """The verdict of each text of a host, by comparing all documents."""
+    lines = {(host, text): [" ".join(line.lower().split()) for line in (text or "").split("\n") if line.strip()] for _, text, host in rows}
+    held = collections.Counter((host, line) for (host, _), own in lines.items() for line in set(own))
+    repeated = {key for key, n in held.items() if n >= min_documents}
+    ends = lambda line: {tuple(line.split()[:edge]), tuple(line.split()[-edge:])}
+    holders = {key: own for key, own in lines.items() if any((key[0], line) in repeated for line in own)}
+    edges = collections.Counter((host, e) for (host, _), own in holders.items() for e in set().union(*map(ends, own)))
+    new = lambda host, line: all(edges[host, e] < min_documents for e in ends(line))
+    n_words = lambda found: sum(len(line.split()) for line in found)
+    fresh = {key: n_words(line for line in own if new(key[0], line)) for key, own in holders.items()}
+    pages = {key for key, n in fresh.items() if n >= min_new_words and 10 * n >= n_words(holders[key])}
+    counted = collections.Counter((host, line) for host, text in pages for line in set(lines[host, text]))
+    frequent = {key for key, n in counted.items() if n >= min_documents and 4 * n >= held[key]}
+    kept = set()
+    for i, text, host in rows:
+        n, _, _, _, repeats = _measures(text)
+        left = sum(len(line.split()) for line in lines[host, text] if (host, line) not in frequent)
+        if n >= 50 and repeats <= 0.5 * n and left >= 0.5 * n:
+            kept.add(i)
+    return kept
+
+
+def test_verdicts_equal_brute_force(spark):
+    random.seed(8)
+    menus = [" ".join(f"Menu{m}n{k}" for k in range(random.choice([2, 9, 30]))) for m in range(6)]
+    article = [[f"text{k}n{j}" for j in range(25)] for k in range(6)]
+    rows = []
+    for i in range(260):
+        if i % 3:  # made-up pages with menus, some twice, and lines of their own
+            own = [" ".join(f"w{i}n{k}n{j}" for j in range(random.randint(1, 40))) for k in range(random.randint(0, 4))]
+            found = random.choices(menus, k=random.randint(0, 4)) + own
+        else:  # near copies of one article, each with some words changed
+            found = [" ".join(w if random.random() > 0.03 else f"edit{i}" for w in line) for line in article]
+        random.shuffle(found)
+        rows.append((i, "\n".join(found), random.choice(["a", "a", "a", None])))
+    rows += [(900, None, "a"), (901, " \n ", "a"), (902, rows[1][1], rows[1][2])]
+    judged = quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, source string")).select("doc.doc_id", "kept").collect()
+    want = _kept_by_brute_force(rows)
+    assert {r.doc_id for r in judged if r.kept} == want and len(judged) == len(rows)
+    assert want >= {i for i in range(0, 260, 3)} and 50 < len(want) < 250
+
+
+def test_repeated_windows_of_very_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "LONG_TEXT", 4)
+    texts = ["x y z x y z x", "a a a a a", "a b c", "", "p q r s p q r t p q r"]
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select("text", quality_rules.base_measures(F.col("text")).alias("m")).collect()
+    assert all(tuple(r.m) == _measures(r.text) for r in got)
+
+
 def test_mix_meets_its_targets(spark, docs, no_docs):
     random.seed(1)
     sizes = {"a": 4000, "b": 3000, "c": 50, "d": 900, None: 2000}
