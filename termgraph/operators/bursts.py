@@ -77,8 +77,8 @@ def interest_bursts(mentions: DataFrame, pubs: DataFrame) -> DataFrame:
             row, begin = np.nonzero(np.diff(padded, axis=1) == 1)
             end = np.nonzero(np.diff(padded, axis=1) == -1)[1]
             total = np.pad(table.cumsum(axis=1), ((0, 0), (1, 0)))
-            day = lambda at: [months[i].start_time.date() for i in at]
-            n = (total[row, end] - total[row, begin]).astype(np.int64)
-            yield pd.DataFrame({"drug": drugs[row], "first_month": day(begin), "last_month": day(end - 1), "n_mentions": n})
+            yield pd.DataFrame({"drug": drugs[row], "begin": begin, "end": end - 1, "n": total[row, end] - total[row, begin]})
 
-    return series.mapInPandas(runs, schema)
+    found = series.mapInPandas(runs, "drug string, begin int, end int, n double")
+    start = F.lit(months[0].start_time.date())
+    return found.select("drug", F.add_months(start, F.col("begin")).alias("first_month"), F.add_months(start, F.col("end")).alias("last_month"), F.col("n").cast("long").alias("n_mentions"))

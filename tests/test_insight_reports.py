@@ -129,6 +129,7 @@ def test_bursts_are_runs_of_months(spark):
     got = [tuple(x) for x in bursts.interest_bursts(named.unionByName(everywhere), pubs).orderBy("first_month").collect()]
     assert got == [("A", dt.date(2020, 6, 1), dt.date(2020, 8, 1), 45), ("A", dt.date(2021, 12, 1), dt.date(2021, 12, 1), 15)]
     assert bursts.interest_bursts(named.where("false"), pubs.where("false")).count() == 0
+    assert bursts.interest_bursts(named.where("line_no % 100 = 0"), pubs).count() == 0
 
 
 def test_classes_without_mentions_are_listed(spark):
