@@ -28,7 +28,7 @@ from termgraph.llm.encoding import document_encoder
 from termgraph.session import scratch_path
 
 #: Parts in which the pieces of one length are ranked, so that a common length is no single task.
-RANK_PARTS = 256
+RANK_PARTS = 1_024
 
 
 def encoded_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, with_ids: bool) -> DataFrame:
@@ -93,12 +93,17 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_i
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. The result has the columns
     of :func:`encoded_pieces` besides. Offsets in a sequence have no gaps; no piece is lost, not
     even of repeated rows, which are packed each time. An empty table gives no rows.
+
+    Pieces that fill a sequence, often the most frequent ones, take one each, with a negative number, where
+    they are read. Only the others are ranked.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "pieces")
     # Encoding is the costly step, so its result is kept for the count and for the placement.
     encoded_pieces(docs, vocabulary, capacity, end_id, with_ids).write.parquet(path)
-    pieces = spark.read.parquet(path).withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS)))
+    encoded = spark.read.parquet(path)
+    full = encoded.where(F.col("length") == capacity).withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    pieces = encoded.where(F.col("length") < capacity).withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS)))
 
     # At most capacity x RANK_PARTS rows, whatever the size of the corpus.
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n")).toPandas().sort_values(["length", "part"])
@@ -123,8 +128,5 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_i
         return pd.DataFrame({"sequence_id": sequences[run] + rank - ranks[run], "offset": offsets[run]})
 
     ranked = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32")
-    return (
-        pieces.withColumn("rank_in_part", F.row_number().over(ranked))
-        .withColumn("place", place("length", "part", "rank_in_part"))
-        .select(*[c for c in pieces.columns if c != "part"], "place.*")
-    )
+    shared = pieces.withColumn("rank_in_part", F.row_number().over(ranked)).withColumn("place", place("length", "part", "rank_in_part"))
+    return full.unionByName(shared.select(*encoded.columns, "place.*"))
