@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 #: Suffixes in a group, which take about 100 MB while they are sorted.
 SUFFIXES_PER_GROUP = 1_000_000
 #: Words that a task looks at before it hands on their suffixes.
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 1_000_000
 #: A prefix has up to three words, each in one of 64 classes.
 CLASS_BITS, PREFIX_WORDS = 6, 3
 PREFIXES = 1 << (CLASS_BITS * PREFIX_WORDS)
