@@ -150,7 +150,7 @@ def frequent_lines(docs: DataFrame, host: str = "source", min_documents: int = 5
     return saved(by_document, "frequent-lines-by-document")
 
 
-def judged(docs: DataFrame, host: str = "source", min_documents: int = 5, min_left: float = 0.5) -> DataFrame:
+def judged(docs: DataFrame, host: str = "source", min_documents: int = 5, min_left: float = 0.5, by_shuffle: bool = False) -> DataFrame:
     """Every document with its measures and verdict.
 
     Columns: ``doc`` (the row as a struct, so its columns can have any names), ``measures``,
@@ -158,13 +158,15 @@ def judged(docs: DataFrame, host: str = "source", min_documents: int = 5, min_le
     passes the base rules and at least ``min_left`` of its words are left without frequent lines. Null and
     empty texts fail the base rules. Repeated rows are judged alike; a null host counts as a host of its own.
 
-    Texts are measured where they are read. Only the columns used afterwards are joined to the lines.
+    Texts are measured where they are read. Only the columns used afterwards are joined to the lines, which
+    grow with the corpus; ``by_shuffle`` keeps the planner from sending them to every task.
     """
     frequent = frequent_lines(docs, host, min_documents)
     measured = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(host), "text").alias("content"), base_measures(F.col("text")).alias("measures"))
     n_words = F.col("measures.n_words")
     failed = (n_words < MIN_WORDS) | (F.col("measures.n_repeat_words") > MAX_REPEATED_SHARE * n_words)
     left = n_words - F.coalesce("frequent_words", F.lit(0))
+    frequent = frequent.hint("merge") if by_shuffle else frequent
     return measured.join(frequent, "content", "left").select("doc", "measures", "frequent", failed.alias("base_failed"), (~failed & (left >= min_left * n_words)).alias("kept"))
 
 
@@ -175,7 +177,7 @@ def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """
     verdict = F.struct("doc", "frequent", "kept")
     # A plain filter would be moved below the measures, which would then be taken once for each use.
-    kept = judged(docs, host).select(F.explode_outer(F.filter(F.array(verdict), lambda v: v["kept"])).alias("row")).where("row is not null")
+    kept = judged(docs, host, by_shuffle=True).select(F.explode_outer(F.filter(F.array(verdict), lambda v: v["kept"])).alias("row")).where("row is not null")
     text = F.col("row.doc.text")
     left = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("row.frequent", F.xxhash64(F.col(f"row.doc.{host}"), plain_line(line)))), "\n")
     changed = kept.select("row", F.when(F.col("row.frequent").isNull(), text).otherwise(left).alias("left_text"))
