@@ -22,6 +22,8 @@ URL_RULES = (
 )
 #: Words that put a host on the blocklist when they are part of its name.
 BLOCKED_HOST_WORDS = ("adult", "ads", "bets", "casino", "pills", "spam")
+#: A page is stuffed with key words if its title repeats each word so many times on average.
+STUFFED_TITLE = 5
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,10 +65,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_plan(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "source", "times")
 
 
+def url_blocklist(pages: DataFrame) -> DataFrame:
+    """Hosts whose name has a blocked word, and urls of pages whose title is one word over and over."""
+    hosts = pages.select(url_rules.url_host(F.col("url")).alias("key")).where(F.col("key").rlike(rf"(^|[.-])({'|'.join(BLOCKED_HOST_WORDS)})([.-]|$)"))
+    title = words(F.regexp_extract("html", "(?i)<title[^>]*>([^<]*)", 1))
+    stuffed = pages.select(F.col("url").alias("key"), title.alias("title")).where(F.size("title") >= STUFFED_TITLE * F.size(F.array_distinct("title"))).where(F.size("title") > 0)
+    return hosts.unionByName(stuffed.select("key"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page may be used, by its url."""
-    listed = F.col("key").rlike(rf"(^|[.-])({'|'.join(BLOCKED_HOST_WORDS)})([.-]|$)")
-    return url_rules.judge_urls(_table(spark, folder, "pages"), URL_RULES, listed)
+    """Whether each page may be used: by crawl rules, then by a blocklist of hosts and urls."""
+    pages = _table(spark, folder, "pages")
+    return url_rules.judge_urls(pages, URL_RULES, url_blocklist(pages))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -192,7 +192,8 @@ def test_url_verdicts(spark):
     urls = ["http://WWW.Example.com/en/1?x=/a", "https://a.example.com/en/2#t", "http://example.com", "http://notexample.com/en/", None, "no scheme", ""]
     urls += [f"http://{'spam' if i % 3 else 'fine'}{i}.org/p" for i in range(500)]
     pages = spark.createDataFrame([(i, u, 1) for i, u in enumerate([*urls, urls[-1]])], "page_id long, url string, key int")
-    got = {r.page_id: r for r in judge_urls(pages, rules, F.col("key").startswith("spam")).collect()}
+    listed = spark.createDataFrame([(f"spam{i}.org",) for i in range(600)] + [(None,), ("",), ("spam1.org",)], "key string")
+    got = {r.page_id: r for r in judge_urls(pages, rules, listed).collect()}
     assert [(got[i].host, got[i].path, got[i].rule, got[i].verdict) for i in range(7)] == [
         ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
         ("a.example.com", "/en/2", "example.com/en/", "block"),
@@ -201,7 +202,21 @@ def test_url_verdicts(spark):
         *[("", "", None, "allow")] * 3,
     ]
     assert all((r.verdict == "block") == r.host.startswith("spam") for r in got.values() if r.page_id > 6)
-    assert judge_urls(pages.where("false"), rules, F.lit(True)).count() == 0
+    assert judge_urls(pages.where("false"), rules, listed).count() == 0
+    assert {r.verdict for r in judge_urls(pages, (), listed.where("false")).collect()} == {"allow"}
+
+
+@pytest.mark.parametrize("keys_per_level", [1_000_000, 700])
+def test_blocklist_equals_a_join(spark, keys_per_level):
+    # Made-up hosts and urls; a third of the pages are on one host, and most listed keys are on no page.
+    chance = random.Random(8)
+    urls = [f"http://{'hot' if i % 3 == 0 else f'h{chance.randrange(9000)}'}.org/{chance.randrange(4000)}?q" for i in range(20_000)]
+    listed = {f"h{chance.randrange(30_000)}.org" for _ in range(1500)} | {url for url in urls if chance.random() < 0.02}
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    got = judge_urls(pages, (), spark.createDataFrame([(k,) for k in listed], "key string"), keys_per_level)
+    blocked = {r.page_id for r in got.where("verdict = 'block'").collect()}
+    assert blocked == {i for i, u in enumerate(urls) if u in listed or u.split("/")[2] in listed}
+    assert got.count() == len(urls)
 
 
 def test_revisits_take_the_latest_earlier_response(spark):
