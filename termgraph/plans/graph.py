@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from termgraph.functions.text import clean_name
-from termgraph.operators import centrality, match, records
+from termgraph.operators import centrality, communities, match, records
 from termgraph.plans.mentions import mentions
 from termgraph.session import build_session, scratch_path
 from termgraph.sources import csv as csv_source
@@ -159,6 +159,12 @@ def graph_centrality(spark: SparkSession, folder: str) -> DataFrame:
     return centrality.centrality(centrality.edge_weights(saved))
 
 
+def journal_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of journals that publish on the same drugs, with these drugs."""
+    counts = records.edge_counts(mentions(spark, folder))
+    return communities.communities(counts.select("drug", "journal", (F.col("n_trial") + F.col("n_pubmed")).alias("weight")))
+
+
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per export file, dictionary rows, and drugs in the graph, as one table."""
     t = read_trials(spark, table_path(folder, "clinical_trials"))
