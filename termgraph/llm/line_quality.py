@@ -155,11 +155,13 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_documents: int = 6_000) -> LineModel:
+def train(docs: DataFrame, labels: DataFrame, max_documents: int = 6_000, max_lines: int = 1_000) -> LineModel:
     """Learn from at most ``max_documents`` labelled documents, chosen by hash.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); every line takes its document's
     label. Held-out documents, null labels and contradictory labels of one document are left out.
+    So are documents of over ``max_lines`` lines, which bounds what the driver learns from; texts of
+    any length are scored.
     Without labels of both kinds the model is neutral and scores every text 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -172,7 +174,8 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 6_000) -> Lin
             split = np.split(np.hstack([measures, lengths[:, None].astype(np.float32)]), np.cumsum(counts)[:-1]) if len(batch) else []
             yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "measures": [m.tobytes() for m in split]})
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
+    short = docs.select("doc_id", "text").where(F.coalesce(F.regexp_count("text", F.lit("\n")), F.lit(0)) < max_lines)
+    texts = short.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
     rows = texts.mapInPandas(measure, "doc_id long, quality int, measures binary").toPandas().sort_values(["doc_id", "measures"])
     if rows["quality"].nunique() < 2:
         return LineModel(np.zeros(3 * FEATURES + 1), np.zeros((2, 2)))

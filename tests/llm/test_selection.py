@@ -171,6 +171,15 @@ def test_line_model_on_held_out_documents(spark, docs, data_dir):
     assert {round(r.score, 6) for r in line_quality.score_documents(docs, neutral).collect()} == {0.5}
 
 
+def test_long_documents_are_scored_but_not_learned_from(spark):
+    # Made-up texts: tables are bad and sentences good, but the labels of long documents say the opposite.
+    rows = [(i, "\n".join(["| # |" if i % 2 else "Some words in a sentence."] * (3 if i < 40 else 50))) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2 if i < 40 else i % 2) for i in range(80)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in line_quality.score_documents(docs, line_quality.train(docs, labels, max_lines=10)).collect()}
+    assert all((s > 0.5) == (i % 2 == 0) for i, s in scores.items()) and len(scores) == 80
+
+
 def test_chain_marginals_equal_all_labelings():
     random_scores = np.random.default_rng(0)
     scores, links, counts = random_scores.normal(size=6), random_scores.normal(size=(2, 2)), np.array([2, 1, 3])
