@@ -26,6 +26,9 @@ from termgraph.llm.columns import saved
 #: Inner nodes are (plane, offset, left, right); leaves are (leaf number, share of the sample).
 Node = tuple
 
+#: Queries whose opened leaves are held at once by a task.
+QUERIES_AT_ONCE = 32
+
 
 def _grow(points: np.ndarray, leaf_points: int, random: np.random.Generator, leaves: list[int]) -> Node:
     if len(points) > leaf_points:
@@ -114,6 +117,17 @@ def _nearest(query_id: int, vector: np.ndarray, points: np.ndarray, ids: list, k
     return sorted((distance[j], i, j) for j in np.flatnonzero(distance <= limit) for i in ids[j] if i != query_id)[:k]
 
 
+def queries_by_leaf(queries: pd.DataFrame, forest: list[Node], enough: float) -> Iterator[pd.DataFrame]:
+    """Each query once for every leaf that it opens.
+
+    Each of these rows has a copy of the query's vector, so they come a few queries at a time.
+    """
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        few = queries.iloc[start : start + QUERIES_AT_ONCE]
+        opened = [leaves_to_open(forest, np.asarray(v), enough) for v in few["vector"]]
+        yield few.assign(leaf=opened).explode("leaf").astype({"leaf": "int64"})[["leaf", "query_id", "vector"]]
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` (doubles) of vectors that can be compared.
 
@@ -196,12 +210,12 @@ def nearest_neighbours(
             leaves = np.empty((len(shared.value), len(batch)), dtype=np.int64)
             for tree, out in zip(shared.value, leaves):
                 _leaves_of_all(tree, at, np.arange(len(batch)), out)
-            yield pd.concat([batch.assign(leaf=own) for own in leaves])[["leaf", "vector", "ids"]]
+            for own in leaves:
+                yield batch.assign(leaf=own)[["leaf", "vector", "ids"]]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            opened = [leaves_to_open(shared.value, np.asarray(v), enough) for v in batch["vector"]]
-            yield batch.assign(leaf=opened).explode("leaf").astype({"leaf": "int64"})[["leaf", "query_id", "vector"]]
+            yield from queries_by_leaf(batch, shared.value, enough)
 
     def compare(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = []

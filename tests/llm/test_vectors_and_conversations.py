@@ -5,9 +5,10 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from termgraph.llm import conversations, top_products, vector_codes
+from termgraph.llm import conversations, neighbours, top_products, vector_codes
 
 SCHEMA = "vec_id long, embedding array<double>, label int, v string, squares int, worst long"
 
@@ -166,3 +167,13 @@ def test_long_conversation_keeps_its_order(spark):
     assert [r[1] for r in repaired] == list(range(len(repaired)))
     assert len(repaired) == len(audit) - audit.count("D")
     assert all(r[2] == ("user", "assistant")[i % 2] for i, r in enumerate(repaired))
+
+
+def test_queries_leave_for_their_leaves_a_few_at_a_time():
+    points = np.random.default_rng(1).normal(size=(400, 4))
+    forest = neighbours.grow_forest(points, trees=2, leaf_points=8)
+    queries = pd.DataFrame({"query_id": range(400), "vector": list(points)})
+    parts = list(neighbours.queries_by_leaf(queries, forest, enough=200))
+    assert max(part["query_id"].nunique() for part in parts) <= neighbours.QUERIES_AT_ONCE
+    found = pd.concat(parts).groupby("query_id")["leaf"].agg(list)
+    assert found.to_list() == [neighbours.leaves_to_open(forest, point, 200) for point in points]
