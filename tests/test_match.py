@@ -99,3 +99,14 @@ def test_null_titles_and_empty_terms_match_nothing(spark):
     pubs = spark.createDataFrame([("trial", None, None, None, "J", "f", 1)], "kind string, id string, title string, date date, journal string, source_file string, line_no long")
     assert match.mention_join(drugs, pubs).count() == 0
     assert match.mention_join(drugs, pubs.withColumn("title", F.lit("abc"))).count() == 1
+
+
+def test_titles_leave_as_few_rows_and_terms_are_taken_literally(spark):
+    # Made-up terms with pattern syntax; the last two titles differ from a term in one character.
+    terms = ["a.b+c|d", "(abc)[d]", "\\\\x41bcd", "a^b$c*d", "été 12é"]
+    titles = [*terms, "aXb+c|d", "(abc)(d]"]
+    drugs = spark.createDataFrame([("T", t) for t in terms], "atccode string, drug string")
+    pubs = spark.createDataFrame([(t,) for t in titles], "title string")
+    assert sorted((r.drug, r.title) for r in match.mention_join(drugs, pubs).collect()) == sorted((t, t) for t in terms)
+    keys = pubs.withColumn("_title", F.lower("title")).select(F.size(match._title_keys(match._terms(drugs), 6, 1000, 5000)).alias("n"))
+    assert sorted(r.n for r in keys.collect()) == [0, 0, 1, 1, 1, 1, 1]
