@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from termgraph.operators import journals, match, records
 from termgraph.plans import staged
-from termgraph.plans.graph import build_link_graph
+from termgraph.plans.graph import build_edges, build_link_graph
 from termgraph.plans.tables import graph_from_mention_tables, write_mention_tables
 from termgraph.sources import graph_json
 from termgraph.sources.tables import PUBMED, TRIAL, publications
@@ -178,3 +178,24 @@ def test_written_drugs_follow_key_order_within_files(spark, tmp_dir):
     files = [[next(iter(json.loads(line))) for line in open(p, encoding="utf-8") if line.strip()] for p in glob.glob(f"{tmp_dir}/g/part-*")]
     assert all(drugs == sorted(drugs) for drugs in files)
     assert sorted(d for drugs in files for d in drugs) == sorted(fx.graph())
+
+
+def test_a_drugs_line_is_written_edge_by_edge(spark, tmp_dir):
+    drugs, pubs = _inputs(spark)
+    edges = build_edges(drugs, pubs)
+    graph_json.write_edges_json(edges, f"{tmp_dir}/by_drug")
+    graph_json.write_graph_json(records.nest_graph(edges), f"{tmp_dir}/nested")
+    lines = [sorted(r.value for r in graph_json.read_graph_text(spark, f"{tmp_dir}/{name}").collect()) for name in ("by_drug", "nested")]
+    assert lines[0] and lines[0] == lines[1]
+    # Between two braces that end an edge, the file never has more than that edge.
+    written = spark.read.option("lineSep", "}").text(f"{tmp_dir}/by_drug")
+    assert written.where(F.size(F.split("value", '"trial":')) > 2).isEmpty()
+
+
+def test_a_graph_with_a_line_per_edge_has_the_same_records(spark, tmp_dir):
+    drugs, pubs = _inputs(spark)
+    edges = build_edges(drugs, pubs)
+    graph_json.write_edge_lines(edges, f"{tmp_dir}/edges")
+    assert spark.read.text(f"{tmp_dir}/edges").count() == edges.count()
+    saved = graph_json.flatten_graph(graph_json.read_graph_json(spark, f"{tmp_dir}/edges")).collect()
+    assert sorted(map(str, saved)) == sorted(map(str, graph_json.flatten_graph(records.nest_graph(edges)).collect()))
