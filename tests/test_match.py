@@ -110,3 +110,17 @@ def test_titles_leave_as_few_rows_and_terms_are_taken_literally(spark):
     assert sorted((r.drug, r.title) for r in match.mention_join(drugs, pubs).collect()) == sorted((t, t) for t in terms)
     keys = pubs.withColumn("_title", F.lower("title")).select(F.size(match._title_keys(match._terms(drugs), 6, 1000, 5000)).alias("n"))
     assert sorted(r.n for r in keys.collect()) == [0, 0, 1, 1, 1, 1, 1]
+
+
+def test_terms_are_looked_up_by_compiled_code(spark, capsys):
+    # Made-up terms of few characters but many bytes, repeated and overlapping in the titles.
+    terms = ["ÉÉÉ", "ÉÉÉÉ", "aÉÉÉa", "ééaéé", "ab", "abcdef", "abcdefabcdef"]
+    titles = ["éééééé", "AÉÉÉA aéééa", "ééaééaéé", "abcdefabcdefabcdef", "ab", "b", ""]
+    drugs = spark.createDataFrame([("T", t) for t in terms], "atccode string, drug string")
+    found = match.mention_join(drugs, spark.createDataFrame([(t,) for t in titles], "title string"))
+    want = [(term, title) for term in terms for title in titles if term.lower() in title.lower()]
+    assert sorted((r.drug, r.title) for r in found.collect()) == sorted(want)
+    found.explain("codegen")
+    stages = capsys.readouterr().out.split("== Subtree")
+    assert any("Generate explode" in s and "BroadcastHashJoin" in s.split("Generated code:")[0] for s in stages)
+    assert "regexp" not in "".join(stages)
